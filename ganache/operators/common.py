@@ -74,3 +74,22 @@ def top_k(df: DataFrame, group: str, score: Column, tie: str, k: int,
     """Rows ranked 1..k within each ``group`` by ``score`` descending, ``tie`` ascending."""
     w = Window.partitionBy(group).orderBy(score.desc(), F.col(tie).asc())
     return df.withColumn(rank_col, F.row_number().over(w)).filter(F.col(rank_col) <= k)
+
+
+def exclusive_prefix_sum(df: DataFrame, order_col: str, value_col: str, out_col: str) -> DataFrame:
+    """Adds ``out_col`` = sum of ``value_col`` over all rows with a smaller ``order_col``.
+
+    ``order_col`` must be unique.  Rows are range-partitioned and sorted;
+    each partition sums locally and adds the totals of all earlier
+    partitions (one small row per partition), so no single task sees the
+    whole table.
+    """
+    ordered = materialize(df.orderBy(order_col).withColumn("_pid", F.spark_partition_id()))
+    totals = ordered.groupBy("_pid").agg(F.sum(value_col).alias("_t"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_pid", F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_off"))
+    local = Window.partitionBy("_pid").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    return (ordered.withColumn("_loc", F.coalesce(F.sum(value_col).over(local), F.lit(0)))
+            .join(F.broadcast(offsets), "_pid")
+            .withColumn(out_col, F.col("_off") + F.col("_loc"))
+            .drop("_pid", "_off", "_loc"))

@@ -62,10 +62,11 @@ class Tables:
 
     # periods ------------------------------------------------------------
     def train(self) -> DataFrame:
-        return train_rows(self.sales())
+        """Clean train rows; the date filter reaches the scan (copies share dates)."""
+        return clean_sales(train_rows(self.raw("purchases")))
 
     def test(self) -> DataFrame:
-        return test_rows(self.sales())
+        return clean_sales(test_rows(self.raw("purchases")))
 
 
 def clean_sales(purchases: DataFrame) -> DataFrame:

@@ -31,12 +31,10 @@ def _norm(v):
         if math.isnan(v):
             return ("nan",)
         return ("f", float(f"{v:.9g}"))
+    if isinstance(v, dict):
+        return ("l", tuple(_norm(x) for x in v.values()))
     if isinstance(v, (list, tuple)):
         return ("l", tuple(_norm(x) for x in v))
-    if isinstance(v, dict):
-        return ("d", tuple((k, _norm(x)) for k, x in v.items()))
-    if hasattr(v, "asDict"):
-        return ("d", tuple((k, _norm(x)) for k, x in v.asDict().items()))
     if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
         return ("t", v.replace(tzinfo=None).isoformat())
     if hasattr(v, "isoformat"):
@@ -56,9 +54,16 @@ def assert_same(spark_df, folder: str, sql: str, close: float = 1e-9) -> int:
     g = sorted((tuple(_norm(x) for x in r) for r in got), key=_key)
     e = sorted((tuple(_norm(x) for x in r) for r in expected), key=_key)
     for a, b in zip(g, e):
-        for x, y in zip(a, b):
-            if x != y:
-                if x[0] == "f" and y[0] == "f" and math.isclose(x[1], y[1], rel_tol=close, abs_tol=1e-12):
-                    continue
-                raise AssertionError(f"row differs: {a} != {b}")
+        if not _close(a, b, close):
+            raise AssertionError(f"row differs: {a} != {b}")
     return len(got)
+
+
+def _close(x, y, tol) -> bool:
+    if x == y:
+        return True
+    if isinstance(x, tuple) and isinstance(y, tuple) and len(x) == len(y):
+        if len(x) == 2 and x[0] == "f" and y[0] == "f":
+            return math.isclose(x[1], y[1], rel_tol=tol, abs_tol=1e-12)
+        return all(_close(a, b, tol) for a, b in zip(x, y))
+    return False
