@@ -43,14 +43,16 @@ def cooccurrence(train: DataFrame) -> DataFrame:
     return mirror(unordered_cooccurrence(user_items(train)), "cooc")
 
 
-def similarity(train: DataFrame) -> DataFrame:
+def similarity(inter: DataFrame) -> DataFrame:
     """cooc / sqrt(n_i * n_j) with n = train rows of the product.
 
-    The similarity is computed on the unordered pairs and mirrored last, so
-    the two count lookups run on half the rows.
+    ``inter`` is the (customer_id, product_id, n) interactions table.  The
+    similarity is computed on the unordered pairs and mirrored last, so the
+    two count lookups run on half the rows.  The count tables hold one row
+    per sold product id; AQE broadcasts them after measuring their size.
     """
-    pairs = unordered_cooccurrence(user_items(train))
-    n = item_counts(train)
+    pairs = unordered_cooccurrence(user_items(inter))
+    n = item_counts(inter)
     ni = n.select(F.col("product_id").alias("item_i"), F.col("n").alias("n_i"))
     nj = n.select(F.col("product_id").alias("item_j"), F.col("n").alias("n_j"))
     sim = (pairs.join(ni, "item_i").join(nj, "item_j")
@@ -58,15 +60,16 @@ def similarity(train: DataFrame) -> DataFrame:
     return mirror(sim.select("item_i", "item_j", "cooc", "sim"), "cooc", "sim")
 
 
-def pair_rules(train: DataFrame) -> DataFrame:
+def pair_rules(inter: DataFrame) -> DataFrame:
     """Rules i -> j: confidence cooc/n_i, support n_j/U, lift confidence/support > 1.
 
-    ``U`` (distinct train customers) is a single number computed first.
+    ``inter`` is the interactions table; ``U`` (distinct train customers) is
+    a single number computed first.
     """
-    ui = user_items(train)
+    ui = user_items(inter)
     n_users = ui.select("customer_id").distinct().count()
     pairs = mirror(unordered_cooccurrence(ui), "cooc")
-    n = item_counts(train)
+    n = item_counts(inter)
     ni = n.select(F.col("product_id").alias("item_i"), F.col("n").alias("n_i"))
     nj = n.select(F.col("product_id").alias("item_j"), F.col("n").alias("n_j"))
     r = (pairs.join(ni, "item_i").join(nj, "item_j")

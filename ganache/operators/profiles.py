@@ -45,6 +45,16 @@ def user_item_frequency(train: DataFrame) -> DataFrame:
     return train.groupBy("customer_id", "product_id").agg(F.count(F.lit(1)).alias("purchase_count"))
 
 
+def interactions(train: DataFrame) -> DataFrame:
+    """(customer_id, product_id, n): train rows per customer and product.
+
+    The compact table the neighbourhood recommenders start from: the
+    distinct pairs are the users' histories and the per-product sums of
+    ``n`` are the item counts, so the sales rows are read once.
+    """
+    return train.groupBy("customer_id", "product_id").agg(F.count(F.lit(1)).alias("n"))
+
+
 def _user_attribute_frequency(train: DataFrame, products: DataFrame, attribute: str) -> DataFrame:
     p = products.select("product_id", attribute).where(F.col(attribute).isNotNull())
     return (train.select("customer_id", "product_id").join(small(p), "product_id")
@@ -59,25 +69,25 @@ def user_category_frequency(train: DataFrame, products: DataFrame) -> DataFrame:
     return _user_attribute_frequency(train, products, "category")
 
 
-def item_counts(train: DataFrame) -> DataFrame:
-    """Train rows per product (rows, not customers)."""
-    return train.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+def item_counts(inter: DataFrame) -> DataFrame:
+    """Train rows per product (rows, not customers) from the ``interactions`` table."""
+    return inter.groupBy("product_id").agg(F.sum("n").alias("n"))
 
 
-def popular_items(train: DataFrame, n: int = 50) -> DataFrame:
+def popular_items(inter: DataFrame, n: int = 50) -> DataFrame:
     """The ``n`` products with most train rows, ranked; ties by id ascending.
 
-    A top-n over a per-product aggregate: each partition keeps its n best,
-    one task merges them.
+    ``inter`` is the ``interactions`` table.  A top-n over a per-product
+    aggregate: each partition keeps its n best, one task merges them.
     """
-    counts = train.groupBy("product_id").agg(F.count(F.lit(1)).alias("sales_rows"))
+    counts = inter.groupBy("product_id").agg(F.sum("n").alias("sales_rows"))
     top = counts.orderBy(F.col("sales_rows").desc(), F.col("product_id").asc()).limit(n)
     w = Window.orderBy(F.col("sales_rows").desc(), F.col("product_id").asc())
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "product_id", "sales_rows")
 
 
 def user_items(train: DataFrame) -> DataFrame:
-    """Distinct (customer, product) pairs of the train rows."""
+    """Distinct (customer, product) pairs of the train rows (or of ``interactions``)."""
     return train.select("customer_id", "product_id").distinct()
 
 

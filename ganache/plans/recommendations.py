@@ -15,7 +15,8 @@ from ganache.functions.codes import DEFAULT_AGE
 from ganache.operators import metrics, pairs, profiles
 from ganache.operators import recommend as rec
 from ganache.operators.common import small
-from ganache.sources.tables import Tables, train_rows
+from ganache.session import materialize
+from ganache.sources.tables import Tables, test_rows, train_rows
 
 K = 5
 POPULAR_N = 50
@@ -98,7 +99,7 @@ FROM tr JOIN products p USING (product_id) WHERE p.category IS NOT NULL GROUP BY
 
 
 def popular_items(spark: SparkSession, folder: str) -> DataFrame:
-    return profiles.popular_items(Tables(spark, folder).train(), POPULAR_N)
+    return profiles.popular_items(profiles.interactions(Tables(spark, folder).train()), POPULAR_N)
 
 
 _POPULAR_CTE = """,
@@ -166,14 +167,14 @@ ITEM_COOCCURRENCE_SQL = _TRAIN_CTE + _PAIRS_CTE + "SELECT item_i, item_j, cooc F
 
 
 def item_similarity(spark: SparkSession, folder: str) -> DataFrame:
-    return pairs.similarity(Tables(spark, folder).train())
+    return pairs.similarity(profiles.interactions(Tables(spark, folder).train()))
 
 
 ITEM_SIMILARITY_SQL = _TRAIN_CTE + _PAIRS_CTE + "SELECT item_i, item_j, cooc, sim FROM sim"
 
 
 def pair_rules(spark: SparkSession, folder: str) -> DataFrame:
-    return pairs.pair_rules(Tables(spark, folder).train())
+    return pairs.pair_rules(profiles.interactions(Tables(spark, folder).train()))
 
 
 PAIR_RULES_SQL = _TRAIN_CTE + _PAIRS_CTE + """
@@ -185,22 +186,42 @@ FROM rules
 
 # ---------------------------------------------------------------- recommenders
 class NeighbourhoodInputs:
-    """Train history, popular list and evaluated users of one data set."""
+    """Train interactions, popular list, evaluated users and their histories of one data set.
+
+    The clean train rows are reduced once to the (customer, product, rows)
+    interactions table and checkpointed; histories, item counts, the popular
+    list and the edge tables all derive from it, so the sales rows are read
+    and de-duplicated a single time per job.  Test rows are read without
+    de-duplication: the evaluated users and their distinct test products do
+    not change under re-delivered copies.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         t = Tables(spark, folder)
         self.tables = t
-        self.train = t.train()
-        self.test = t.test()
-        self.users = profiles.test_users(self.test)
-        self.history = profiles.user_items(self.train).join(self.users, "customer_id", "left_semi")
-        self.popular = profiles.popular_items(self.train, POPULAR_N)
+        self.inter = materialize(profiles.interactions(t.train()))
+        self.test = test_rows(t.raw("purchases"))
+        self.users = materialize(profiles.test_users(self.test))
+        self.history = materialize(profiles.user_items(self.inter).join(self.users, "customer_id", "left_semi"))
+        self.popular = materialize(profiles.popular_items(self.inter, POPULAR_N))
+        self._sim = None
+        self._rules = None
+
+    def similarity(self) -> DataFrame:
+        if self._sim is None:
+            self._sim = materialize(pairs.similarity(self.inter))
+        return self._sim
+
+    def rules(self) -> DataFrame:
+        if self._rules is None:
+            self._rules = materialize(pairs.pair_rules(self.inter))
+        return self._rules
 
     def itemcf_candidates(self) -> DataFrame:
-        return rec.score_candidates(self.history, pairs.similarity(self.train), "sim")
+        return rec.score_candidates(self.history, self.similarity(), "sim")
 
     def rule_candidates(self) -> DataFrame:
-        return rec.score_candidates(self.history, pairs.pair_rules(self.train), "lift")
+        return rec.score_candidates(self.history, self.rules(), "lift")
 
 
 def itemcf_recommendations(inputs: NeighbourhoodInputs, k: int = K) -> DataFrame:
