@@ -71,8 +71,12 @@ class RankerInputs:
         return profiles.user_modal_context(test).select(
             "customer_id", F.col("modal_store").alias("store_id"), F.col("modal_date").alias("order_date"))
 
-    def candidate_features(self) -> DataFrame:
-        pairs = feat.catalogue_pairs(self.modal_context(), self.tables.raw("products"))
+    def candidate_features(self, users: DataFrame | None = None) -> DataFrame:
+        """Features of every (test customer, catalogue product); ``users`` restricts the customers."""
+        context = self.modal_context()
+        if users is not None:
+            context = context.join(users.select("customer_id"), "customer_id", "left_semi")
+        pairs = feat.catalogue_pairs(context, self.tables.raw("products"))
         return feat.ranker_features(pairs, self.lookups)
 
     def model(self, name: str, refit: bool = False) -> PipelineModel:
@@ -180,11 +184,15 @@ def ranked(scored: DataFrame, k: int = K) -> DataFrame:
             .select("customer_id", F.col("rank").cast("int").alias("rank"), "product_id", "probability"))
 
 
+def catalogue_recommendations(inputs: RankerInputs, name: str, users: DataFrame | None = None) -> DataFrame:
+    """Whole-catalogue top-5 per test customer by model ``name`` in the modal context."""
+    model = inputs.model(name)
+    return ranked(rankers.score(model, inputs.candidate_features(users), ["customer_id", "product_id"]))
+
+
 def gbdt_recommend(spark: SparkSession, folder: str) -> DataFrame:
     """Whole-catalogue top-5 per test customer by the depth-6 model in the modal context."""
-    inputs = RankerInputs(spark, folder)
-    model = inputs.model(DEPTH6)
-    return ranked(rankers.score(model, inputs.candidate_features(), ["customer_id", "product_id"]))
+    return catalogue_recommendations(RankerInputs(spark, folder), DEPTH6)
 
 
 def ranker_confidence(spark: SparkSession, folder: str) -> DataFrame:
@@ -197,16 +205,20 @@ def ranker_confidence(spark: SparkSession, folder: str) -> DataFrame:
                     missing.alias("prob_missing"))
 
 
-def hybrid_recommend(spark: SparkSession, folder: str) -> DataFrame:
-    """Recall ten items with the item-based recommender, keep the five the leaf-sized model ranks best."""
-    inputs = RankerInputs(spark, folder)
+def hybrid_recommendations(inputs: RankerInputs, neighbourhood: recs.NeighbourhoodInputs) -> DataFrame:
+    """Ten item-based recalls per user of ``neighbourhood``, the five best by the leaf-sized model."""
     model = inputs.model(LEAF31)
-    recall = recs.itemcf_recommendations(recs.NeighbourhoodInputs(spark, folder), HYBRID_RECALL)
+    recall = recs.itemcf_recommendations(neighbourhood, HYBRID_RECALL)
     rows = recall.select("customer_id", "product_id").join(inputs.modal_context(), "customer_id")
     scored = rankers.score(model, feat.ranker_features(rows, inputs.lookups), ["customer_id", "product_id"])
     return ranked(scored)
 
 
+def hybrid_recommend(spark: SparkSession, folder: str) -> DataFrame:
+    """Recall ten items with the item-based recommender, keep the five the leaf-sized model ranks best."""
+    return hybrid_recommendations(RankerInputs(spark, folder), recs.NeighbourhoodInputs(spark, folder))
+
+
 def holdout_auc(spark: SparkSession, folder: str) -> DataFrame:
     """AUC on held-out test lines (four negatives each) of the numeric-code depth-6 model."""
     inputs = RankerInputs(spark, folder)
