@@ -104,3 +104,24 @@ def train_and_publish_models(spark: SparkSession, folder: str) -> DataFrame:
     written.extend(training.publish_lookups(spark, folder, out).items())
     rows = [(name, path, spark.read.parquet(path).count()) for name, path in written]
     return spark.createDataFrame(rows, "artefact string, path string, rows long")
+
+
+def fit_and_scoring_throughput(spark: SparkSession, folder: str) -> DataFrame:
+    """Per model on the comparison users: fit seconds, scoring seconds and users scored per second.
+
+    Scoring is timed as one full computation of the model's recommendation
+    table through Spark's no-op sink (every row computed, nothing collected).
+    """
+    purchases = Tables(spark, folder).raw("purchases")
+    users = materialize(training.evaluation_users(test_rows(purchases)))
+    n_users = users.count()
+    tables, fit = fitted_recommenders(spark, folder, users)
+    rows = []
+    for name in MODELS:
+        _, seconds = _timed(lambda: tables[name].write.format("noop").mode("overwrite").save())
+        rows.append((name, float(fit[name]), n_users, float(seconds),
+                     n_users / seconds if seconds > 0 else None,
+                     1000.0 * seconds / n_users if n_users else None))
+    return spark.createDataFrame(
+        rows, "model string, fit_seconds double, scored_users long, scoring_seconds double, "
+              "users_per_second double, ms_per_user double")

@@ -25,3 +25,11 @@ def test_publish_writes_every_artefact(spark, sf001):
     for name in ("popular_items", "item_similarity", "pair_rules", "store_lookup", "product_lookup",
                  "demo_customers"):
         assert rows[name] > 0
+
+
+def test_throughput_reports_every_model(spark, sf001):
+    rows = c.fit_and_scoring_throughput(spark, sf001).collect()
+    assert sorted(r.model for r in rows) == sorted(c.MODELS)
+    for r in rows:
+        assert r.fit_seconds >= 0.0 and r.scoring_seconds > 0.0 and r.scored_users > 0
+        assert r.users_per_second > 0.0 and r.ms_per_user > 0.0
