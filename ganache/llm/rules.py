@@ -53,6 +53,7 @@ RULES: list[tuple[str, str]] = [
     ("shouting", "5 * n_marks > 2 * n_words"),
     ("repeated_lines", "n_lines >= 4 and 2 * n_dup_lines > n_lines"),
     ("long_words", "word_chars > 40 * n_words"),
+    ("stuttering", "10 * n_stutters > 3 * n_words"),
 ]
 POLICIES: dict[str, list[str]] = {
     "base": ["few_words", "repeated_windows"],
@@ -82,6 +83,7 @@ def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
         F.length(F.regexp_replace("text", SPACES, "")).cast("long").alias("word_chars"),
         (F.length("text") - F.length(F.translate("text", "#*$%&|<>", ""))).cast("long").alias("n_symbols"),
         (F.length("text") - F.length(F.translate("text", "!?", ""))).cast("long").alias("n_marks"),
+        F.size(F.filter("words", lambda w, i: w == F.get("words", i - 1))).cast("long").alias("n_stutters"),
         F.size("lines").cast("long").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.when(F.size(F.array_distinct("windows")) < F.size("windows"), covered_words(F.col("windows")))
