@@ -7,7 +7,8 @@
    bounded-knapsack dynamic programming over the lengths left fills the rest
    of the budget as closely as their sizes allow.
 4. Of every length, as many documents as the plan says are drawn by a seeded
-   hash, so a rerun draws the same ones.
+   hash, so a rerun draws the same ones.  The last one's hash is kept with the
+   plan, so each document can tell by itself whether it was drawn.
 
 A task that plans a source sees one row per distinct length.  n distinct
 lengths need at least n*(n-1)/2 words, so that table grows with the root of
@@ -19,9 +20,8 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from ganache.operators.common import dense_index
 from ganache.session import materialize
@@ -114,48 +114,68 @@ def plan_source(rows: pd.DataFrame) -> pd.DataFrame:
         share = rest / total * (1 - 1e-12)
         extra = np.diff(np.floor(np.cumsum(counts) * share).astype(np.int64), prepend=0)
         extra += fill(sizes, counts - extra, rest - int((sizes * extra).sum()))
-    return rows.assign(copies=copies, extra=extra)[["source", "size", "copies", "extra"]]
+    return rows.assign(copies=copies, extra=extra)
 
 
-def mix(docs: DataFrame, keep: list[str], seed: int = 7, budget_share: float = 1.5,
-        max_epochs: float = 2.0) -> DataFrame:
-    """How often the mix takes each row of ``docs``, as ``copies`` beside its size and source figures.
+def draw(doc_id: Column, seed: int) -> Column:
+    """The number by which documents of one length are drawn, lowest first."""
+    return F.xxhash64(F.lit(seed), doc_id)
 
-    ``docs`` has ``source`` and ``size``; the columns ``keep`` go through and
-    the first of them orders the draw.  Rows without words are never taken.
-    An empty table gives an empty one.
+
+def mixture(sized: DataFrame, seed: int = 7, budget_share: float = 1.5, max_epochs: float = 2.0) -> DataFrame:
+    """The mix as one row per source and length of ``sized`` (doc_id, source, size).
+
+    Every document of the length is taken ``copies`` times, and once more if
+    its ``draw`` is at most ``until``.
     """
-    hist = materialize(docs.groupBy("source", "size").agg(F.count(F.lit(1)).alias("n_docs")))
+    hist = materialize(sized.groupBy("source", "size").agg(F.count(F.lit(1)).alias("n_docs")))
     sources = hist.groupBy("source").agg(F.sum(F.col("size") * F.col("n_docs")).alias("source_size"))
     aims = materialize(targets(cyclic_weights(sources), budget_share, max_epochs))
-    same = hist["source"].eqNullSafe(aims["source"])
-    plan = materialize(hist.join(aims, same).select(hist["source"], "size", "n_docs", "target")
-                       .groupBy("source").applyInPandas(
-                           plan_source, f"source {hist.schema['source'].dataType.simpleString()}, "
-                           "size long, copies long, extra long"))
-
-    lengths = hist.alias("h").join(plan.alias("p"), F.expr("h.source <=> p.source and h.size = p.size")) \
-        .join(aims.alias("a"), F.expr("h.source <=> a.source")) \
-        .select(F.col("h.source").alias("_source"), F.col("h.size").alias("_size"), "n_docs",
-                "copies", "extra", "source_size", "target")
-    draw = F.xxhash64(F.lit(seed), *keep)
-    buckets = F.ceil(F.col("n_docs") / BUCKET_DOCS)
-    rows = docs.join(lengths, F.expr("source <=> _source and size = _size")).drop("_source", "_size") \
-        .withColumn("_draw", draw).withColumn("_bucket", F.pmod(F.shiftright("_draw", 20), buckets))
-    group = ["source", "size", "_bucket"]
-    before = Window.partitionBy("source", "size").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    counts = rows.groupBy(*group).agg(F.count(F.lit(1)).alias("_n")).select(
-        *[F.col(c).alias(f"_{c}") for c in group], F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
-    place = F.row_number().over(Window.partitionBy(*group).orderBy("_draw", keep[0])) + F.col("_before")
-    return rows.join(counts, F.expr("source <=> _source and size = _size and _bucket = __bucket")) \
-        .withColumn("copies", F.when(F.col("size") == 0, 0).otherwise(
-            F.col("copies") + F.when(place <= F.col("extra"), 1).otherwise(0))) \
-        .select(*keep, "source", "size", "source_size", "target", "copies")
+    with_aims = hist.alias("h").join(aims.alias("a"), F.expr("h.source <=> a.source")).select("h.*", "source_size", "target")
+    plan = materialize(with_aims.groupBy("source").applyInPandas(
+        plan_source, f"source {hist.schema['source'].dataType.simpleString()}, size long, n_docs long, "
+        "source_size long, target double, copies long, extra long"))
+
+    # Rank the draws of each length in buckets of a few thousand documents.
+    rows = with_plan(sized, plan.where("extra > 0"), "inner").withColumn("draw", draw(F.col("doc_id"), seed))
+    width = F.ceil(F.col("n_docs") / BUCKET_DOCS).cast("double")
+    rows = rows.withColumn("bucket", F.floor((F.col("draw") / 2.0 ** 64 + 0.5) * width))
+    group = ["source", "size", "bucket"]
+    before = Window.partitionBy("source", "size").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    cut = rows.groupBy(*group, "extra").agg(F.count(F.lit(1)).alias("n")) \
+        .withColumn("open", F.col("extra") - F.coalesce(F.sum("n").over(before), F.lit(0))) \
+        .where("open > 0 and open <= n")
+    last = rows.alias("r").join(cut.alias("c"), F.expr(
+        "r.source <=> c.source and r.size = c.size and r.bucket = c.bucket")).select("r.*", "open") \
+        .withColumn("place", F.row_number().over(Window.partitionBy(*group).orderBy("draw"))) \
+        .where("place = open").select("source", "size", F.col("draw").alias("until"))
+    return materialize(plan.alias("p").join(last.alias("l"), F.expr("p.source <=> l.source and p.size = l.size"), "left")
+                       .select("p.*", "until"))
+
+
+def with_plan(docs: DataFrame, plan: DataFrame, how: str = "left") -> DataFrame:
+    """``docs`` with the plan's columns for their source and length."""
+    return docs.alias("d").join(plan.alias("p"), F.expr("d.source <=> p.source and d.size = p.size"), how) \
+        .select("d.*", *[F.col(f"p.{c}") for c in plan.columns if c not in ("source", "size")])
+
+
+def copies(doc_id: Column, seed: int = 7) -> Column:
+    """How often the mix takes a row that carries its plan; rows without words never."""
+    return F.when(F.col("size") == 0, 0).otherwise(
+        F.col("copies") + F.when(draw(doc_id, seed) <= F.col("until"), 1).otherwise(0)).cast("long")
 
 
 def mixture_report(docs: DataFrame) -> DataFrame:
     """Per document: its size, its source's size and target, and the words the mix takes of it."""
     sized = materialize(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")))
-    return mix(sized, ["doc_id"]).select(
-        "doc_id", "size", F.col("source_size").cast("long").alias("source_size"), "target",
-        (F.col("size") * F.col("copies")).cast("long").alias("taken"))
+    return with_plan(sized, mixture(sized)).select(
+        "doc_id", "size", "source_size", "target", (F.col("size") * copies(F.col("doc_id"))).alias("taken"))
+
+
+def mixed(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` as often as the mix takes them."""
+    rows = docs.select(F.struct("*").alias("doc"), "source", word_count(F.col("text")).alias("size"))
+    plan = mixture(materialize(rows.select(F.col("doc.doc_id").alias("doc_id"), "source", "size")))
+    times = copies(F.col("doc.doc_id"))
+    return with_plan(rows, plan).withColumn("times", times).where("times > 0") \
+        .select("doc", F.explode(F.sequence(F.lit(1), F.col("times").cast("int")))).select("doc.*")

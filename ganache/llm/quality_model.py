@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ganache.llm.sparse_model import Leader, example_features, labelled_sample, passes, scored, value
+from ganache.llm.sparse_model import Leader, example_features, labelled_sample, passes, score, value
 from ganache.llm.word_hash import Tokens, mix
 
 GOOD_FROM = 0.3
@@ -58,7 +58,6 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """
     sample = labelled_sample(docs, labels.where(~held_out(F.col("doc_id"))), "quality")
     weights, base = fit(*example_features(sample, False, word_pairs))
-    chance = 1.0 / (1.0 + F.exp(-(F.col("score") + F.lit(base))))
-    return scored(docs, weights, False, word_pairs).select(
-        "doc_id", held_out(F.col("doc_id")).alias("held_out"), chance.alias("score")) \
+    chance = 1.0 / (1.0 + F.exp(-(score(F.col("text"), weights, False, word_pairs) + F.lit(base))))
+    return docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), chance.alias("score")) \
         .withColumn("predicted", (F.col("score") >= GOOD_FROM).cast("int"))

@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ganache.llm.bpe import slices
@@ -116,14 +116,14 @@ def example_features(sample: DataFrame, fold_case: bool, features: Features) ->
     return [np.frombuffer(ids[i], np.int32) for i in order], labels[order]
 
 
-def scored(docs: DataFrame, weights: np.ndarray, fold_case: bool, features: Features) -> DataFrame:
-    """Every row of ``docs`` (doc_id, text) as ``doc_id`` and ``score``, the sparse dot product with ``weights``."""
-    shared = docs.sparkSession.sparkContext.broadcast(weights.astype(np.float32))
+def score(text: Column, weights: np.ndarray, fold_case: bool, features: Features) -> Column:
+    """The sparse dot product of a text column with ``weights``."""
+    shared = SparkSession.active().sparkContext.broadcast(weights.astype(np.float32))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("double")
+    def run(texts: pa.Array) -> pa.Array:
         split, own = Tokenizer(CLASSES, fold_case), shared.value
-        for part in (p for batch in batches for p in slices(batch, 200)):
-            scores = [value(ids) * float(own[ids].sum()) for ids in feature_sets(part.column(1), split, features)]
-            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(scores, pa.float64())], ["doc_id", "score"])
+        return pa.array([value(ids) * float(own[ids].sum()) for start in range(0, len(texts), 200)
+                         for ids in feature_sets(texts[start:start + 200], split, features)], pa.float64())
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, score double")
+    return run(text)

@@ -14,10 +14,10 @@ others lack: lowest, middle and highest third.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ganache.llm.sparse_model import BITS, Leader, example_features, labelled_sample, passes, scored, value
+from ganache.llm.sparse_model import BITS, Leader, example_features, labelled_sample, passes, score, value
 from ganache.llm.word_hash import Tokens
 
 GRADES = 4
@@ -69,17 +69,33 @@ def fit(features: list[np.ndarray], grades: np.ndarray) -> tuple[np.ndarray, np.
     return leader.weights(slice(None)), cuts
 
 
+def learn(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Weights and thresholds from the labelled documents among ``docs``."""
+    features, toxic = example_features(labelled_sample(docs, labels, "toxic"), True, word_starts)
+    return fit(features, graded(features, toxic))
+
+
+def above(position: Column, cut: float) -> Column:
+    """The chance that a text at ``position`` is past a threshold."""
+    return 1.0 / (1.0 + F.exp(F.lit(float(cut)) - position))
+
+
 def severity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Per document: expected ``severity`` (0 to 3), the likeliest ``grade`` and whether it is ``toxic``.
 
     A null text is scored like an empty one.
     """
-    features, toxic = example_features(labelled_sample(docs, labels, "toxic"), True, word_starts)
-    weights, cuts = fit(features, graded(features, toxic))
-    above = [1.0 / (1.0 + F.exp(F.lit(float(cut)) - F.col("score"))) for cut in cuts]
-    chances = [1.0 - above[0], *[a - b for a, b in zip(above, above[1:])], above[-1]]
-    grades = F.array(*chances)
-    return scored(docs, weights, True, word_starts).select(
-        "doc_id", sum(above[1:], above[0]).alias("severity"),
+    weights, cuts = learn(docs, labels)
+    placed = docs.select("doc_id", score(F.col("text"), weights, True, word_starts).alias("position"))
+    past = [above(F.col("position"), cut) for cut in cuts]
+    grades = F.array(1.0 - past[0], *[a - b for a, b in zip(past, past[1:])], past[-1])
+    return placed.select(
+        "doc_id", sum(past[1:], past[0]).alias("severity"),
         (F.array_position(grades, F.array_max(grades)) - 1).cast("int").alias("grade"),
-        (above[0] >= TOXIC_FROM).alias("toxic"))
+        (past[0] >= TOXIC_FROM).alias("toxic"))
+
+
+def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose text is not rejected, with all their columns."""
+    weights, cuts = learn(docs, labels)
+    return docs.where(above(score(F.col("text"), weights, True, word_starts), cuts[0]) < TOXIC_FROM)
