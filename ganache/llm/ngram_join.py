@@ -12,12 +12,13 @@ share some of the first quarter of each set in that order, its *prefix*.
    finds on its own which prefix entries at least two nodes share.
 2. Overlaps are counted per fragment partition and summed per pair.  Pairs
    whose sum is too small for a link of their sizes are dropped.
-3. The first round pairs each node with the one node it shares most with.
-   What links becomes a component.
-4. The second round is exhaustive but only looks between components: a node
-   is counted against a whole component at once, and only if that count
-   allows a link against its members.  So a large group of near copies never
-   expands into all its pairs.
+3. The first rounds pair each node with one other: the node it shares most
+   with, then the centre of the component it shares most with.  What links
+   becomes a component.
+4. The last round is exhaustive but only looks between components: a node is
+   counted against a whole component at once, and only if that count allows a
+   link is it compared with the members' prefixes.  So a large group of near copies never expands
+   into all its pairs.
 5. Every surviving pair is checked on the full sets.
 
 Shingles are compared by 63-bit hashes and sets by the 64-bit sum of them.
@@ -35,8 +36,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ganache.llm.bpe import slices
+from ganache.llm.storage import stored
 from ganache.llm.word_hash import BLANKS, Tokenizer, joined, mix
-from ganache.session import materialize
 
 WORDS_PER_SHINGLE = 5
 FACTORS = mix(np.arange(11, 11 + WORDS_PER_SHINGLE, dtype=np.uint64)) | np.uint64(1)
@@ -49,6 +50,12 @@ FREQUENT = 20
 MAX_FREQUENT = 500_000
 LATE = 1 << 62
 
+# Rounds that try one member of a near component before the exhaustive one.
+HUB_ROUNDS = 1
+
+# Sizes within one class of a component differ by at most this factor.
+SIZE_STEP = 1.03
+
 FRAGMENT_ENTRIES = 250_000
 FLUSH_ENTRIES = 2_000_000
 # Coarse filter of wanted document ids, broadcast as at most this many numbers.
@@ -133,9 +140,10 @@ def runs(keys: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def prefix_entries(docs: DataFrame, frequent: np.ndarray, fragments: int) -> DataFrame:
-    """Prefix entries of every node, packed per fragment; ``fragment`` -1 holds those found shared already.
+    """Prefix entries of every node, packed per fragment.
 
-    Keys are 32 random bits within their fragment; a chance collision only
+    Entries that one task finds shared come apart, under a negative fragment
+    of their own.  Keys are 32 random bits within their fragment; a chance collision only
     adds a pair that the check on full sets removes.
     """
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
@@ -152,7 +160,7 @@ def prefix_entries(docs: DataFrame, frequent: np.ndarray, fragments: int) -> Dat
             keys, nodes, sizes = keys[order].astype(np.int64), nodes[order], sizes[order]
             told, first = runs(keys, nodes)
             if told.any():
-                yield packed(-1, keys[told], nodes[told], sizes[told])
+                yield packed(-1 - int(nodes[told][0] & 0x3FFFFFFF), keys[told], nodes[told], sizes[told])
             sizes = np.where(told, -sizes, sizes)
             keep = ~told | first
             keys, nodes, sizes = keys[keep], nodes[keep], sizes[keep]
@@ -189,40 +197,35 @@ def packed(fragment: int, keys: np.ndarray, nodes: np.ndarray, sizes: np.ndarray
         ["fragment", "keys", "nodes", "sizes"])
 
 
-def entries(keys: np.ndarray, nodes: np.ndarray, sizes: np.ndarray) -> dict[str, pa.Array]:
-    """Columns of the table of shared entries."""
-    return {"key": pa.array(keys, pa.int64()), "node": pa.array(nodes, pa.int64()),
-            "n": pa.array(sizes.astype(np.int64), pa.int64())}
-
-
 def within_fragment(table: pa.Table) -> pa.Table:
     """The entries of one fragment whose key occurs with more than one node and that no task has reported yet."""
+    fragment = table["fragment"][0].as_py()
     keys, nodes, sizes = (np.frombuffer(b"".join(table[c].to_pylist()), kind) for c, kind in (
-        ("keys", np.uint32), ("nodes", np.int64), ("sizes", np.int32)))
-    order = np.lexsort((nodes, keys))
-    keys, nodes, sizes = keys[order].astype(np.int64), nodes[order], sizes[order]
-    found = runs(keys, nodes)[0] & (sizes > 0)
-    return pa.table(entries((table["fragment"][0].as_py() << 32) + keys[found], nodes[found], sizes[found]))
-
-
-def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Packed entries as rows."""
-    for row in (r for batch in batches for r in batch.to_pylist()):
-        yield pa.RecordBatch.from_pydict(entries(*(np.frombuffer(row[c], kind) for c, kind in (
-            ("keys", np.int64), ("nodes", np.int64), ("sizes", np.int32)))))
+        ("keys", np.int64 if fragment < 0 else np.uint32), ("nodes", np.int64), ("sizes", np.int32)))
+    if fragment >= 0:
+        order = np.lexsort((nodes, keys))
+        keys, nodes, sizes = keys[order].astype(np.int64) + (fragment << 32), nodes[order], sizes[order]
+        found = runs(keys, nodes)[0] & (sizes > 0)
+        keys, nodes, sizes = keys[found], nodes[found], sizes[found]
+    return pa.table({"key": pa.array(keys, pa.int64()), "node": pa.array(nodes, pa.int64()),
+                     "n": pa.array(sizes.astype(np.int64), pa.int64())})
 
 
 def shared_entries(docs: DataFrame, sized: DataFrame) -> DataFrame:
-    """Rows (key, node, n): the prefix entries that at least two nodes have."""
+    """Rows (key, node, n, weight): the prefix entries that at least two nodes have.
+
+    ``weight`` is the share of a node's prefix that other nodes have too, in
+    thousandths.  The text that near copies were made from has the highest.
+    """
     counts = sized.where("n < 0").groupBy("node").agg(F.sum(-F.col("n")).alias("count")) \
         .where(F.col("count") >= FREQUENT).orderBy(F.desc("count"), "node").limit(MAX_FREQUENT)
     frequent = np.sort(counts.select("node").toArrow()["node"].to_numpy().astype(np.uint64))
     total = sized.where("n > 0").agg(F.sum(F.col("n") / 4 + 1)).first()[0] or 0
     fragments = int(total // FRAGMENT_ENTRIES) + 1
-    parts = materialize(prefix_entries(docs, frequent, fragments))
-    rows = "key long, node long, n long"
-    return materialize(parts.where("fragment >= 0").groupBy("fragment").applyInArrow(within_fragment, rows)
-                       .unionAll(parts.where("fragment < 0").mapInArrow(unpacked, rows)))
+    shared = stored(prefix_entries(docs, frequent, fragments).groupBy("fragment").applyInArrow(
+        within_fragment, "key long, node long, n long"))
+    weights = shared.groupBy("node").agg(F.floor(1000 * F.count(F.lit(1)) / (F.max("n") / 4 + 1)).alias("weight"))
+    return stored(shared.join(weights, "node"))
 
 
 def least_overlap(a: Column, smallest: Column, largest: Column) -> Column:
@@ -237,35 +240,60 @@ def least_overlap(a: Column, smallest: Column, largest: Column) -> Column:
 
 
 def best_partners(shared: DataFrame) -> DataFrame:
-    """For each node, the first node of its entries that it shares most of them with, if that may link."""
-    first = shared.groupBy("key").agg(F.min(F.struct("node", "n")).alias("to"))
-    counted = shared.join(first, "key").where("node <> to.node and 4 * n >= 3 * to.n and 4 * to.n >= 3 * n") \
+    """For each node, the central node that it shares most entries with, if that may link.
+
+    An entry's central node is the heaviest that has it.
+    """
+    central = shared.groupBy("key").agg(F.max(F.struct("weight", "node", "n")).alias("to"))
+    counted = shared.join(central, "key").where("node <> to.node and 4 * n >= 3 * to.n and 4 * to.n >= 3 * n") \
         .groupBy("node", "n", "to").agg(F.count(F.lit(1)).alias("shared"))
-    # Half the overlap of a link is enough here: another node may be first in some entries.
+    # Half the overlap of a link is enough here: another node may be central in some entries.
     likely = counted.where(2 * F.col("shared") >= least_overlap(F.col("n"), F.col("to.n"), F.col("to.n")))
     return likely.groupBy("node").agg(F.max_by("to", F.struct("shared", "to")).alias("to")) \
         .select(F.col("node").alias("a"), F.col("to.node").alias("b"))
 
 
-def pairs_between(shared: DataFrame, nodes: DataFrame) -> DataFrame:
-    """All pairs of nodes in different components whose prefixes allow a link.
+def with_step(nodes: DataFrame) -> DataFrame:
+    """Adds the size class of each node."""
+    return nodes.withColumn("step", F.floor(F.log("n") / F.log(F.lit(SIZE_STEP))))
 
-    ``nodes`` has (node, n, root).  The node comes from the smaller component
-    and is counted against the larger one as a whole.
+
+def near_components(shared: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Nodes with the other components (``to``) that their prefixes allow a link with.
+
+    ``nodes`` has (node, n, weight, root).  Nodes of one component and of nearly the
+    same size form a class.  A node of the smaller component is counted
+    against a class of the larger one as a whole.
     """
-    groups = nodes.groupBy("root").agg(F.count(F.lit(1)).alias("members"), F.min("n").alias("smallest"),
-                                       F.max("n").alias("largest"))
-    placed = shared.join(nodes.select("node", "root"), "node").join(groups, "root")
+    nodes = with_step(nodes)
+    members = nodes.groupBy("root").agg(
+        F.count(F.lit(1)).alias("members"), F.max(F.struct("weight", "node"))["node"].alias("hub"))
+    classes = nodes.groupBy("root", "step").agg(F.min("n").alias("smallest"), F.max("n").alias("largest"))
+    placed = shared.join(nodes.select("node", "root", "step"), "node")
     mixed = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    placed = materialize(placed.join(mixed.select("key"), "key"))
-    whole = placed.select("key", F.struct("members", "root", "smallest", "largest").alias("to")).distinct()
+    placed = stored(placed.join(mixed.select("key"), "key").join(members, "root"))
+    whole = placed.select("key", "members", "hub", "root", "step").distinct().join(classes, ["root", "step"]) \
+        .select("key", F.struct("members", "root", "hub", "step", "smallest", "largest").alias("to"))
     able = "struct(members, root) < struct(to.members, to.root) and 4 * n >= 3 * to.smallest and 3 * n <= 4 * to.largest"
-    near = placed.join(whole, "key").where(able) \
+    return placed.join(whole, "key").where(able) \
         .groupBy("node", "n", "to").agg(F.count(F.lit(1)).alias("shared")) \
         .where(F.col("shared") >= least_overlap(F.col("n"), F.col("to.smallest"), F.col("to.largest")))
-    members = nodes.select(F.col("node").alias("b"), F.col("n").alias("m"), F.col("root").alias("_root"))
-    return near.join(members, F.col("to.root") == F.col("_root")).where("4 * n >= 3 * m and 4 * m >= 3 * n") \
-        .select(F.col("node").alias("a"), "b")
+
+
+def to_hubs(near: DataFrame) -> DataFrame:
+    """Each node with the central node of the component it shares most with."""
+    return near.groupBy(F.col("node").alias("a")).agg(F.max_by("to.hub", F.struct("shared", "to")).alias("b"))
+
+
+def to_members(near: DataFrame, nodes: DataFrame, shared: DataFrame) -> DataFrame:
+    """Each node with those members of its near components that share enough of its prefix for a link."""
+    own = stored(shared.groupBy("node").agg(F.collect_list("key").alias("keys")))
+    asking = near.join(own, "node").select(F.col("node").alias("a"), "n", "to", F.col("keys").alias("x"))
+    members = with_step(nodes).join(own, "node").select(
+        F.col("node").alias("b"), F.col("n").alias("m"), F.struct("root", "step").alias("class"), F.col("keys").alias("y"))
+    enough = F.size(F.array_intersect("x", "y")) >= least_overlap(F.col("n"), F.col("m"), F.col("m"))
+    return asking.join(members, F.expr("struct(to.root, to.step) = class and 4 * n >= 3 * m and 4 * m >= 3 * n") & enough) \
+        .select("a", "b")
 
 
 def id_slot(doc_id: Column) -> Column:
@@ -277,29 +305,32 @@ def linked(pairs: DataFrame, docs: DataFrame, owners: DataFrame) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough.
 
     ``owners`` names one document per node; only those texts are read again.
+    Another document may carry the same id, so each text's node is checked.
     """
-    pairs = materialize(pairs)
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(owners, "node") \
-        .select(F.col("owner")).distinct()
+    pairs = stored(pairs)
+    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(owners, "node")
+                         .select("node", "owner"))
     few = docs.select(F.col("doc_id").cast("long").alias("id"), "text", id_slot(F.col("doc_id").cast("long")).alias("slot")) \
         .join(F.broadcast(wanted.select(id_slot(F.col("owner")).alias("slot")).distinct()), "slot", "left_semi")
-    texts = few.join(wanted, F.col("id").eqNullSafe(F.col("owner")), "left_semi").select("text")
+    texts = stored(few.join(wanted, F.col("id").eqNullSafe(F.col("owner"))).select("node", "text"))
+    both = pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("x")), "a") \
+        .join(texts.select(F.col("node").alias("b"), F.col("text").alias("y")), "b").select("a", "b", "x", "y")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split, seen = Tokenizer(WORD_CLASS, True), set()
+        split = Tokenizer(WORD_CLASS, True)
         for part in (p for batch in batches for p in slices(batch, 100)):
-            sets = {node_of(s): s for s in shingle_sets(part.column(0), split) if len(s)}
-            new = [node for node in sets if node not in seen]
-            seen.update(new)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(new, pa.int64()), pa.array([sets[n].astype(np.int64) for n in new], pa.list_(pa.int64()))],
-                ["node", "shingles"])
+            a, b = part.column(0).to_numpy(), part.column(1).to_numpy()
+            similar = [x_node == node_of(x) and y_node == node_of(y) and are_similar(x, y) for x_node, y_node, x, y in zip(
+                a, b, shingle_sets(part.column(2), split), shingle_sets(part.column(3), split))]
+            yield part.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
+
+    return stored(both.mapInArrow(run, "a long, b long").distinct())
+
 
-    sets = materialize(texts.mapInArrow(run, "node long, shingles array<long>").dropDuplicates(["node"]))
-    both = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a") \
-        .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b")
-    common = F.size(F.array_intersect("x", "y"))
-    return materialize(both.where(100 * common >= 75 * (F.size("x") + F.size("y") - common)).select("a", "b"))
+def are_similar(x: np.ndarray, y: np.ndarray) -> bool:
+    """Whether two sets have a Jaccard similarity of at least 3/4."""
+    common = len(np.intersect1d(x, y, assume_unique=True))
+    return 100 * common >= 75 * (len(x) + len(y) - common)
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -308,14 +339,14 @@ def components(edges: DataFrame) -> DataFrame:
     Each round takes the smallest root among a node's neighbours and then
     that root's own root, so long chains shrink fast.
     """
-    both = materialize(edges.select("a", "b").unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))))
-    roots = materialize(both.groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("root")))
+    both = stored(edges.select("a", "b").unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))))
+    roots = stored(both.groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("root")))
     while True:
         near = both.join(roots.select(F.col("node").alias("b"), "root"), "b").groupBy(F.col("a").alias("node")) \
             .agg(F.min("root").alias("near"))
         lower = roots.join(near, "node").select("node", F.least("root", "near").alias("root"), F.col("root").alias("old"))
         above = roots.select(F.col("node").alias("root"), F.col("root").alias("top"))
-        new = materialize(lower.join(above, "root").select("node", F.least("root", "top").alias("root"), "old"))
+        new = stored(lower.join(above, "root").select("node", F.least("root", "top").alias("root"), "old"))
         if not new.where("root <> old").limit(1).count():
             return new.select("node", "root")
         roots = new.select("node", "root")
@@ -330,21 +361,23 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     without words has no shingles and links with nothing, not even another
     such text.
     """
-    sized = materialize(sized_documents(docs))
+    sized = stored(sized_documents(docs))
     rows = sized.where("n >= 0")
-    owners = materialize(rows.where("n > 0").groupBy("node", "n").agg(F.min("doc_id").alias("owner")))
+    owners = stored(rows.where("n > 0").groupBy("node", "n").agg(F.min("doc_id").alias("owner")))
     shared = shared_entries(docs, sized)
 
-    first = linked(best_partners(shared), docs, owners)
-    roots = components(first)
-    nodes = shared.select("node", "n").distinct().join(roots, "node", "left") \
-        .withColumn("root", F.coalesce("root", "node"))
-    second = linked(pairs_between(shared, materialize(nodes)), docs, owners)
-    roots = components(first.unionAll(second))
+    edges = linked(best_partners(shared), docs, owners)
+    sizes = stored(shared.select("node", "n", "weight").distinct())
+    for place in range(HUB_ROUNDS + 1):
+        roots = components(edges)
+        nodes = stored(sizes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
+        near = near_components(shared, nodes)
+        edges = edges.unionAll(linked(to_hubs(near) if place < HUB_ROUNDS else to_members(near, nodes, shared), docs, owners))
+    roots = components(edges)
 
     grouped = owners.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     ids = grouped.groupBy("root").agg(F.min("owner").alias("component_id"))
-    placed = materialize(grouped.join(ids, "root").select("node", "root", "component_id"))
+    placed = stored(grouped.join(ids, "root").select("node", "root", "component_id"))
     return rows.join(placed, "node", "left").select(
         "doc_id", "node", "root", F.col("n").alias("n_shingles"),
         F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
