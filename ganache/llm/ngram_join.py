@@ -12,10 +12,9 @@ share some of the first quarter of each set in that order, its *prefix*.
    finds on its own which prefix entries at least two nodes share.
 2. Overlaps are counted per fragment partition and summed per pair.  Pairs
    whose sum is too small for a link of their sizes are dropped.
-3. The first rounds pair each node with one other: the node it shares most
-   with, then the centre of the component it shares most with.  What links
-   becomes a component.
-4. The last round is exhaustive but only looks between components: a node is
+3. The first round pairs each node with the one central node it shares most
+   with.  What links becomes a component.
+4. The second round is exhaustive but only looks between components: a node is
    counted against a whole component at once, and only if that count allows a
    link is it compared with the members' prefixes.  So a large group of near copies never expands
    into all its pairs.
@@ -50,9 +49,6 @@ FREQUENT = 20
 MAX_FREQUENT = 500_000
 LATE = 1 << 62
 
-# Rounds that try one member of a near component before the exhaustive one.
-HUB_ROUNDS = 1
-
 # Sizes within one class of a component differ by at most this factor.
 SIZE_STEP = 1.03
 
@@ -229,14 +225,16 @@ def shared_entries(docs: DataFrame, sized: DataFrame) -> DataFrame:
 
 
 def least_overlap(a: Column, smallest: Column, largest: Column) -> Column:
-    """Shared prefix entries that a set of size ``a`` must have with any linked set of a size in the range."""
-    low = F.greatest(smallest, F.ceil(a * 3 / 4))
-    high = F.least(largest, F.floor(a * 4 / 3))
+    """Shared prefix entries that a set of size ``a`` must have with any linked set of a size in the range.
 
-    def missing(x: Column, b: Column) -> Column:
-        return 1 - F.ceil(x * 3 / 4) + F.ceil((a + b) * 3 / 7)
+    The prefix that ends first lacks no more entries than the whole set may.
+    """
+    def expected(own: Column, b: Column) -> Column:
+        return 1 - F.ceil(own * 3 / 4) + F.ceil((a + b) * 3 / 7)
 
-    return F.least(missing(a, low), missing(high, high)) - 1
+    low, high = F.greatest(smallest, F.ceil(a * 3 / 4)), F.least(largest, F.floor(a * 4 / 3))
+    # Rounding may lower the second figure by one for a size just below the largest.
+    return F.least(expected(a, low), expected(high, high) - F.when(low < high, 1).otherwise(0))
 
 
 def best_partners(shared: DataFrame) -> DataFrame:
@@ -261,30 +259,24 @@ def with_step(nodes: DataFrame) -> DataFrame:
 def near_components(shared: DataFrame, nodes: DataFrame) -> DataFrame:
     """Nodes with the other components (``to``) that their prefixes allow a link with.
 
-    ``nodes`` has (node, n, weight, root).  Nodes of one component and of nearly the
+    ``nodes`` has (node, n, root).  Nodes of one component and of nearly the
     same size form a class.  A node of the smaller component is counted
     against a class of the larger one as a whole.
     """
     nodes = with_step(nodes)
-    members = nodes.groupBy("root").agg(
-        F.count(F.lit(1)).alias("members"), F.max(F.struct("weight", "node"))["node"].alias("hub"))
+    members = nodes.groupBy("root").agg(F.count(F.lit(1)).alias("members"))
     classes = nodes.groupBy("root", "step").agg(F.min("n").alias("smallest"), F.max("n").alias("largest"))
     placed = shared.join(nodes.select("node", "root", "step"), "node")
     mixed = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
     placed = stored(placed.join(mixed.select("key"), "key").join(members, "root"))
-    whole = placed.select("key", "members", "hub", "root", "step").distinct().join(classes, ["root", "step"]) \
-        .select("key", F.struct("members", "root", "hub", "step", "smallest", "largest").alias("to"))
+    whole = placed.select("key", "members", "root", "step").distinct().join(classes, ["root", "step"]) \
+        .select("key", F.struct("members", "root", "step", "smallest", "largest").alias("to"))
     able = "struct(members, root) < struct(to.members, to.root) and 4 * n >= 3 * to.smallest and 3 * n <= 4 * to.largest"
     return placed.join(whole, "key").where(able) \
         .groupBy("node", "n", "to").agg(F.count(F.lit(1)).alias("shared")) \
         .where(F.col("shared") >= least_overlap(F.col("n"), F.col("to.smallest"), F.col("to.largest")))
 
 
-def to_hubs(near: DataFrame) -> DataFrame:
-    """Each node with the central node of the component it shares most with."""
-    return near.groupBy(F.col("node").alias("a")).agg(F.max_by("to.hub", F.struct("shared", "to")).alias("b"))
-
-
 def to_members(near: DataFrame, nodes: DataFrame, shared: DataFrame) -> DataFrame:
     """Each node with those members of its near components that share enough of its prefix for a link."""
     own = stored(shared.groupBy("node").agg(F.collect_list("key").alias("keys")))
@@ -367,13 +359,10 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     shared = shared_entries(docs, sized)
 
     edges = linked(best_partners(shared), docs, owners)
-    sizes = stored(shared.select("node", "n", "weight").distinct())
-    for place in range(HUB_ROUNDS + 1):
-        roots = components(edges)
-        nodes = stored(sizes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
-        near = near_components(shared, nodes)
-        edges = edges.unionAll(linked(to_hubs(near) if place < HUB_ROUNDS else to_members(near, nodes, shared), docs, owners))
-    roots = components(edges)
+    sizes = stored(shared.select("node", "n").distinct())
+    nodes = stored(sizes.join(components(edges), "node", "left").withColumn("root", F.coalesce("root", "node")))
+    near = near_components(shared, nodes)
+    roots = components(edges.unionAll(linked(to_members(near, nodes, shared), docs, owners)))
 
     grouped = owners.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     ids = grouped.groupBy("root").agg(F.min("owner").alias("component_id"))
