@@ -17,8 +17,10 @@ files; only those of the attempt whose row is in the manifest count.
 from __future__ import annotations
 
 import os
+import sys
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -29,11 +31,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ganache.llm.bpe import WordMemory, slices
+from ganache.llm.bpe import slices
 from ganache.session import materialize
 
 MANIFEST = "part string, place long, n_docs long, n_null_ids long, n_tokens long, width int"
 READ_ROWS = 10_000
+MEMORY_WORDS = 700_000
 
 
 class LibraryEncoder:
@@ -44,22 +47,32 @@ class LibraryEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.width = 2 if max(self.tokenizer.get_vocab(with_added_tokens=True).values()) < 2 ** 16 else 4
-        self.memory = WordMemory(self.encode_word)
+        self.kind = "H" if self.width == 2 else "I"
+        self.memory: dict[str, bytes] = {}
 
-    def encode_word(self, word: str) -> bytes:
-        """The ids of a word as little-endian integers."""
-        ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        return np.array(ids, f"<u{self.width}").tobytes()
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """The ids of each text as little-endian integers.
 
-    def encode(self, text: str | None) -> bytes:
-        """The ids of a text.  Blanks and line feeds never lie inside a token of this word-based vocabulary."""
+        Blanks and line feeds never lie inside a token of a word-based
+        vocabulary, so words can be encoded apart; new ones go to the library together.
+        """
+        split = [[w for w in (t or "").replace("\n", " ").split(" ") if w] for t in texts]
         memory = self.memory
-        return b"".join([memory[w] for w in (text or "").replace("\n", " ").split(" ") if w])
+        if len(memory) > MEMORY_WORDS:
+            memory.clear()
+        new = list({w for words in split for w in words if w not in memory})
+        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            ids = array(self.kind, found.ids)
+            if sys.byteorder == "big":
+                ids.byteswap()
+            memory[word] = ids.tobytes()
+        return [b"".join([memory[w] for w in words]) for words in split]
 
 
 @lru_cache(maxsize=2)
 def encoder(path: str) -> LibraryEncoder:
-    """The encoder of a file, kept by each worker between tasks."""
+    """The encoder of a file, kept by each worker between tasks, which use one core each."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return LibraryEncoder(path)
 
 
@@ -84,8 +97,8 @@ def write_token_files(docs: DataFrame, vocabulary: str, folder: str, end_id: int
                         place = rows.column(2)[0].as_py()
                     nulls += rows.column(0).null_count
                     ids.append(rows.column(0).fill_null(0).to_numpy(zero_copy_only=False).astype("<i8"))
-                    for text in rows.column(1):
-                        tokens = own.encode(text.as_py()) + end
+                    for tokens in own.encode(rows.column(1).to_pylist()):
+                        tokens += end
                         out.write(tokens)
                         at += len(tokens) // own.width
                         starts.append(at)
