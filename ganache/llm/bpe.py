@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-MEMORY_WORDS = 150_000
+MEMORY_WORDS = 300_000
 
 PLAIN_WORD = re.compile(r"([A-Za-z]+)([.,]?)")
 
