@@ -36,7 +36,7 @@ from ganache.session import materialize
 
 MANIFEST = "part string, place long, n_docs long, n_null_ids long, n_tokens long, width int"
 READ_ROWS = 10_000
-MEMORY_WORDS = 700_000
+MEMORY_WORDS = 1_500_000
 
 
 class LibraryEncoder:
@@ -56,17 +56,17 @@ class LibraryEncoder:
         Blanks and line feeds never lie inside a token of a word-based
         vocabulary, so words can be encoded apart; new ones go to the library together.
         """
-        split = [[w for w in (t or "").replace("\n", " ").split(" ") if w] for t in texts]
+        split = [(t or "").replace("\n", " ").split(" ") for t in texts]
         memory = self.memory
         if len(memory) > MEMORY_WORDS:
             memory.clear()
-        new = list({w for words in split for w in words if w not in memory})
+        new = list(set().union(*split).difference(memory))
         for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             ids = array(self.kind, found.ids)
             if sys.byteorder == "big":
                 ids.byteswap()
             memory[word] = ids.tobytes()
-        return [b"".join([memory[w] for w in words]) for words in split]
+        return [b"".join(map(memory.__getitem__, words)) for words in split]
 
 
 @lru_cache(maxsize=2)
