@@ -104,7 +104,7 @@ class Codec:
         return [piece for piece, _ in self.pieces(self.normalize(word))]
 
     def encode_word(self, word: str) -> tuple[int, str, str]:
-        """Token count, ids as text and decoded text of a string without blanks or line feeds."""
+        """Token count, ids and decoded strings of a word; a blank follows each id and string."""
         ids: list[int] = []
         for part in self.splitter.split(word) if self.splitter else [word]:
             if part in self.special:
@@ -112,16 +112,15 @@ class Codec:
             elif part:
                 for piece in self.split_pieces(part):
                     ids += self.of_piece[piece]
-        return len(ids), " ".join(map(str, ids)), self.decode(ids)
+        return len(ids), "".join([f"{i} " for i in ids]), "".join([self.strings[i] + " " for i in ids])
 
-    def words(self, text: str | None) -> list[tuple[int, str, str]]:
-        """The encoded words of a text, leaving out those without a token."""
-        memory = self.of_word
-        return [e for w in (text or "").replace("\n", " ").split(" ") if w and (e := memory[w])[0]]
+    def words(self, text: str | None) -> tuple[tuple[int, ...], tuple[str, ...], tuple[str, ...]]:
+        """Token counts, ids and decoded strings of the words of a text."""
+        return tuple(zip(*map(self.of_word.__getitem__, (text or "").replace("\n", " ").split(" "))))
 
     def encode(self, text: str | None) -> list[int]:
         """All token ids of a text."""
-        return [int(i) for _, ids, _ in self.words(text) for i in ids.split(" ")]
+        return [int(i) for i in "".join(self.words(text)[1]).split()]
 
     def decode(self, ids: list[int]) -> str:
         """The vocabulary strings of the ids, joined as the vocabulary's own decoder does: by blanks."""
@@ -168,10 +167,10 @@ def encoding_digests(docs: DataFrame, vocabulary: str) -> DataFrame:
             for part in slices(batch):
                 counts, ids, texts = [], [], []
                 for text in part.column(1):
-                    words = own.words(text.as_py())
-                    counts.append(sum(w[0] for w in words))
-                    ids.append(hashlib.sha256(" ".join([w[1] for w in words]).encode()).hexdigest())
-                    texts.append(hashlib.sha256(" ".join([w[2] for w in words]).encode()).hexdigest())
+                    numbers, names, strings = own.words(text.as_py())
+                    counts.append(sum(numbers))
+                    ids.append(hashlib.sha256("".join(names)[:-1].encode()).hexdigest())
+                    texts.append(hashlib.sha256("".join(strings)[:-1].encode()).hexdigest())
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array(counts, pa.int64()), pa.array(ids, pa.string()),
                      pa.array(texts, pa.string())], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
