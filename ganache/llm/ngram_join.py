@@ -53,7 +53,7 @@ LATE = 1 << 62
 SIZE_STEP = 1.03
 
 FRAGMENT_ENTRIES = 250_000
-FLUSH_ENTRIES = 2_000_000
+FLUSH_ENTRIES = 1_000_000
 # Coarse filter of wanted document ids, broadcast as at most this many numbers.
 ID_SLOTS = 1 << 20
 

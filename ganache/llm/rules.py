@@ -74,12 +74,12 @@ def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     split = docs.select(
-        F.col(id_col), text.alias("text"),
+        F.col(id_col).alias("_id"), text.alias("text"),
         F.filter(F.split(text, SPACES), lambda w: w != "").alias("words"),
         F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^ \t-\r]")).alias("lines"))
     hashed = split.withColumn("windows", window_hashes(F.col("words")))
     measured = hashed.select(
-        F.col(id_col), F.size("words").cast("long").alias("n_words"),
+        F.col("_id").alias(id_col), F.size("words").cast("long").alias("n_words"),
         F.length(F.regexp_replace("text", SPACES, "")).cast("long").alias("word_chars"),
         (F.length("text") - F.length(F.translate("text", "#*$%&|<>", ""))).cast("long").alias("n_symbols"),
         (F.length("text") - F.length(F.translate("text", "!?", ""))).cast("long").alias("n_marks"),
