@@ -92,13 +92,7 @@ def ranker_features(rows: DataFrame, t: FeatureTables, keep: list[str] | None =
 def catalogue_pairs(users: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Every user row paired with every catalogue product.
 
-    The output is users x catalogue by definition (whole-catalogue scoring).
-    The catalogue is broadcast only after its size is checked, so each task
-    pairs its own slice of users with it and nothing is shuffled; beyond the
-    broadcast bound the job refuses rather than shuffle the product.
+    The output is users x catalogue by definition (whole-catalogue scoring),
+    at any catalogue size.  Spark broadcasts the catalogue's ids if they fit.
     """
-    cat = catalogue.select("product_id").distinct()
-    checked = small(cat)
-    if checked is cat:
-        raise ValueError("catalogue too large to pair with every user by broadcast")
-    return users.join(checked, how="cross")
+    return users.join(catalogue.select("product_id").distinct(), how="cross")
