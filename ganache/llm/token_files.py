@@ -153,6 +153,6 @@ def read_token_files(manifest: DataFrame, folder: str) -> DataFrame:
                     pa.array(np.diff(starts[a:b + 1]), pa.int64()), pa.array(sums, pa.int64())],
                     ["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    # One task per few parts; the manifest itself is a handful of rows.
-    return with_bases(manifest).repartition("part").mapInArrow(
+    # The number is stated so that Spark does not merge these few rows, and the files behind them, into one task.
+    return with_bases(manifest).repartition(max(manifest.count(), 1), "part").mapInArrow(
         run, "doc_id long, start long, n_tokens long, ids_crc32 long")
