@@ -1,10 +1,7 @@
 """Generic DataFrame operators used across the jobs.
 
-* ``small``: broadcast a side only after counting it; beyond the limit the
-  join stays a shuffle join (and AQE may still broadcast it after measuring).
 * ``dense_index``: a distributed zip-with-index over sorted distinct ids.
-* ``seeded_sample``: exact seeded sampling without replacement that never
-  sorts the whole input.
+* ``seeded_sample``: exact seeded sampling without replacement.
 * ``top_k``: per-group top-k by a score with an id tie-break.
 """
 
@@ -16,14 +13,6 @@ from pyspark.sql import functions as F
 from ganache.functions.hashing import seeded_uniform
 from ganache.session import materialize
 
-# Largest dimension (rows) the jobs broadcast to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` with a broadcast hint if it has at most ``limit`` rows."""
-    return F.broadcast(df) if df.count() <= limit else df
-
 
 def dense_index(df: DataFrame, col: str, idx_col: str = "idx") -> DataFrame:
     """Distinct values of ``col`` numbered 0..n-1 in ascending order.
@@ -52,21 +41,11 @@ def seeded_sample(df: DataFrame, n: int, seed: int, key_cols: list[str]) -> Data
     ``n`` keys with the smallest numbers, so each key is equally likely and
     the same seed gives the same rows.  Rows sharing a key must be copies.
 
-    To avoid ordering the whole input, rows are first filtered to the
-    expected lowest ``~1.2 n`` numbers (from the row count), de-duplicated
-    there and checkpointed; only if that falls short of ``n`` does the job
-    fall back to all rows.
+    Each partition keeps its own ``n`` smallest numbers, so the whole input
+    is never sorted.
     """
-    u = seeded_uniform(seed, *key_cols)
-    scored = df.withColumn("_u", u)
-    total = df.count()
-    if total == 0:
-        return df.limit(0)
-    frac = min(1.0, (1.2 * n + 64.0) / total)
-    pool = materialize(scored.filter(F.col("_u") < F.lit(frac)).dropDuplicates(key_cols))
-    if frac < 1.0 and pool.count() < n:
-        pool = scored.dropDuplicates(key_cols)
-    return pool.orderBy("_u", *key_cols).limit(n).drop("_u")
+    return (df.dropDuplicates(key_cols).withColumn("_u", seeded_uniform(seed, *key_cols))
+            .orderBy("_u", *key_cols).limit(n).drop("_u"))
 
 
 def top_k(df: DataFrame, group: str, score: Column, tie: str, k: int,

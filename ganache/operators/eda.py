@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ganache.functions.codes import COCOA_BANDS, cocoa_band, money_sum, segment_key
-from ganache.operators.common import small
 
 UNKNOWN = "Unknown"
 
@@ -22,17 +21,15 @@ def enrich_sales(sales: DataFrame, products: DataFrame, stores: DataFrame,
                  customers: DataFrame) -> DataFrame:
     """Sales lines with product, store and customer attributes, unmatched lookups defaulted.
 
-    The product and store dimensions are broadcast after a size check; the
-    customer dimension grows with the business and joins by shuffle unless
-    it is small.
+    Spark broadcasts each dimension that it measures as small enough.
     """
     p = products.select("product_id", "product_name", "brand", "category", "cocoa_percent",
                         F.lit(True).alias("_p"))
     t = stores.select("store_id", "store_type", F.lit(True).alias("_t"))
     c = customers.select("customer_id", "gender", "loyalty_member", F.lit(True).alias("_c"))
-    j = (sales.join(small(p), "product_id", "left")
-         .join(small(t), "store_id", "left")
-         .join(small(c), "customer_id", "left"))
+    j = (sales.join(p, "product_id", "left")
+         .join(t, "store_id", "left")
+         .join(c, "customer_id", "left"))
     known_p = F.col("_p").isNotNull()
     return j.select(
         "order_id", "line_no", "order_date", "customer_id", "product_id", "store_id", "quantity",

@@ -5,7 +5,7 @@ dimensions, and per-customer, per-product, per-(customer, product),
 per-(customer, brand) and per-(customer, category) counts and means of the
 train rows.  The statistics are pre-aggregated once (map-side combined, so a
 hot customer or product costs one partial row per task) and joined to the
-rows by key; the small dimensions are broadcast after a size check.
+rows by key; Spark broadcasts those that it measures as small.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ganache.functions.codes import BRANDS, CATEGORIES, DEFAULT_AGE, GENDERS, STORE_TYPES, code_of
 from ganache.operators import profiles
-from ganache.operators.common import small
+from ganache.session import run_dir, stored
 
 # Columns the boosted trees treat as categories; the rest are numbers.
 CATEGORICAL = ["user_gender", "user_loyalty", "item_category", "item_brand", "store_type",
@@ -55,18 +55,59 @@ def ranker_features(rows: DataFrame, t: FeatureTables, keep: list[str] | None =
     ``keep`` lists the columns of ``rows`` carried to the output (default
     customer_id and product_id).
     """
-    keep = keep or ["customer_id", "product_id"]
     ub = t.user_brand.select("customer_id", "brand", F.col("purchase_count").alias("_ub"))
     uc = t.user_category.select("customer_id", "category", F.col("purchase_count").alias("_uc"))
-    joined = (rows
-              .join(small(t.products), "product_id", "left")
-              .join(small(t.stores), "store_id", "left")
-              .join(t.customers, "customer_id", "left")
-              .join(t.user_stats, "customer_id", "left")
-              .join(small(t.item_stats.withColumnRenamed("avg_discount", "item_avg")), "product_id", "left")
+    joined = (_with_products(_with_customers(rows, t), t)
               .join(t.user_item, ["customer_id", "product_id"], "left")
               .join(ub, ["customer_id", "brand"], "left")
               .join(uc, ["customer_id", "category"], "left"))
+    return _encoded(joined, keep or ["customer_id", "product_id"])
+
+
+def catalogue_features(users: DataFrame, catalogue: DataFrame, t: FeatureTables) -> DataFrame:
+    """The features of every user row (customer_id, order_date, store_id) with every catalogue product.
+
+    The output is users x catalogue by definition.  Each user's counts are
+    packed into maps (no longer than the catalogue) and each product's values
+    are looked up before the two are paired, so nothing is shuffled after it.
+    """
+    packed = _with_customers(users, t)
+    for counts, key in ((t.user_item, "product_id"), (t.user_brand, "brand"), (t.user_category, "category")):
+        entries = F.collect_list(F.struct(key, "purchase_count"))
+        packed = packed.join(counts.where(F.col(key).isNotNull()).groupBy("customer_id")
+                             .agg(F.map_from_entries(entries).alias(f"by_{key}")), "customer_id", "left")
+    items = _with_products(catalogue.select("product_id").distinct(), t)
+    paired = (paired_with_all(packed, items)
+              .withColumn("purchase_count", F.try_element_at("by_product_id", F.col("product_id")))
+              .withColumn("_ub", F.try_element_at("by_brand", F.col("brand")))
+              .withColumn("_uc", F.try_element_at("by_category", F.col("category"))))
+    return _encoded(paired, ["customer_id", "product_id"])
+
+
+def paired_with_all(users: DataFrame, items: DataFrame) -> DataFrame:
+    """Every row of ``users`` with every row of ``items``.
+
+    ``items`` is written first, so that Spark knows its size and broadcasts it
+    if it is small.  The users are spread over all shuffle partitions, since
+    each of them becomes as many rows as there are items.
+    """
+    spark = users.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return users.repartition(parts, "customer_id").join(stored(items, run_dir(spark, "catalogue")), how="cross")
+
+
+def _with_customers(rows: DataFrame, t: FeatureTables) -> DataFrame:
+    return (rows.join(t.stores, "store_id", "left")
+            .join(t.customers, "customer_id", "left")
+            .join(t.user_stats, "customer_id", "left"))
+
+
+def _with_products(rows: DataFrame, t: FeatureTables) -> DataFrame:
+    return (rows.join(t.products, "product_id", "left")
+            .join(t.item_stats.withColumnRenamed("avg_discount", "item_avg"), "product_id", "left"))
+
+
+def _encoded(joined: DataFrame, keep: list[str]) -> DataFrame:
     return joined.select(
         *keep,
         F.coalesce("age", F.lit(DEFAULT_AGE)).cast("int").alias("user_age"),
@@ -87,12 +128,3 @@ def ranker_features(rows: DataFrame, t: FeatureTables, keep: list[str] | None =
         F.coalesce("purchase_count", F.lit(0)).cast("long").alias("user_item_purchase_count"),
         F.coalesce("_ub", F.lit(0)).cast("long").alias("user_brand_purchase_count"),
         F.coalesce("_uc", F.lit(0)).cast("long").alias("user_category_purchase_count"))
-
-
-def catalogue_pairs(users: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Every user row paired with every catalogue product.
-
-    The output is users x catalogue by definition (whole-catalogue scoring),
-    at any catalogue size.  Spark broadcasts the catalogue's ids if they fit.
-    """
-    return users.join(catalogue.select("product_id").distinct(), how="cross")

@@ -1,12 +1,10 @@
-"""Offline top-k metrics and ROC-AUC."""
+"""Offline top-k metrics."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ganache.operators.common import exclusive_prefix_sum
-
 
 def per_user_metrics(recs: DataFrame, test: DataFrame, k: int,
                      users: DataFrame | None = None) -> DataFrame:
@@ -31,36 +29,10 @@ def per_user_metrics(recs: DataFrame, test: DataFrame, k: int,
 
 
 def summary_metrics(per_user: DataFrame) -> DataFrame:
-    """Means over users; F1 from the means (0 when both are 0).
-
-    Means are computed from exact integer sums: precision = sum(hits) / (k * users).
-    """
+    """Means over users; F1 from the means (0 when both are 0)."""
     agg = per_user.agg(F.count(F.lit(1)).alias("users"),
                        F.avg("precision").alias("precision"),
                        F.avg("recall").alias("recall"),
                        F.avg("hit").alias("hit_rate"))
     p, r = F.col("precision"), F.col("recall")
     return agg.withColumn("f1", F.when((p + r) > 0, F.lit(2.0) * p * r / (p + r)).otherwise(F.lit(0.0)))
-
-
-def roc_auc(scored: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
-    """Positives, negatives and the exact tie-aware ROC-AUC of a (score, label) table.
-
-    AUC = P(score of a random positive > score of a random negative), ties
-    counted half.  Rows are grouped by distinct score (one partial
-    aggregation), then each score's positives are credited with the
-    negatives below it: a distributed running sum over the distinct scores.
-    """
-    g = (scored.where(F.col(label).isNotNull() & F.col(score).isNotNull())
-         .groupBy(F.col(score).alias("s"))
-         .agg(F.sum(F.when(F.col(label) == 1, 1).otherwise(0)).cast("long").alias("pos"),
-              F.sum(F.when(F.col(label) == 1, 0).otherwise(1)).cast("long").alias("neg")))
-    credited = exclusive_prefix_sum(g, "s", "neg", "neg_below")
-    agg = credited.agg(
-        F.coalesce(F.sum("pos"), F.lit(0)).cast("long").alias("positives"),
-        F.coalesce(F.sum("neg"), F.lit(0)).cast("long").alias("negatives"),
-        F.sum(F.col("pos").cast("double") * F.col("neg_below") + F.lit(0.5) * F.col("pos") * F.col("neg")).alias("_u"))
-    return agg.select(
-        "positives", "negatives",
-        F.when((F.col("positives") > 0) & (F.col("negatives") > 0),
-               F.col("_u") / (F.col("positives").cast("double") * F.col("negatives"))).alias("auc"))

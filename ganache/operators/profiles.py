@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ganache.functions.codes import exact_mean, money_sum
-from ganache.operators.common import small
 
 
 def user_profile(train: DataFrame, customers: DataFrame) -> DataFrame:
@@ -57,7 +56,7 @@ def interactions(train: DataFrame) -> DataFrame:
 
 def _user_attribute_frequency(train: DataFrame, products: DataFrame, attribute: str) -> DataFrame:
     p = products.select("product_id", attribute).where(F.col(attribute).isNotNull())
-    return (train.select("customer_id", "product_id").join(small(p), "product_id")
+    return (train.select("customer_id", "product_id").join(p, "product_id")
             .groupBy("customer_id", attribute).agg(F.count(F.lit(1)).alias("purchase_count")))
 
 

@@ -5,7 +5,7 @@ Scoring joins each user's history with an item-to-item edge table
 (user, candidate).  The user's own history is removed inside the same
 aggregation: history rows enter the union with a marker, and a candidate
 whose group holds a marker is dropped, so no separate anti-join shuffle is
-needed.  Summed scores are rounded to 9 decimals before ranking so the order
+needed.  Scores are compared by their value rounded to 9 decimals, so the order
 of floating-point addition (which changes with partitioning) cannot reorder
 items.
 
@@ -39,12 +39,12 @@ def score_candidates(history: DataFrame, edges: DataFrame, weight: str) -> DataF
     agg = (contrib.unionByName(own).groupBy("customer_id", "product_id")
            .agg(F.sum("w").alias("raw"), F.max("own").alias("own")))
     return agg.where((F.col("own") == 0) & F.col("raw").isNotNull()).select(
-        "customer_id", "product_id", F.round("raw", SCORE_DECIMALS).alias("score"))
+        "customer_id", "product_id", F.col("raw").alias("score"))
 
 
 def best_candidates(candidates: DataFrame, k: int) -> DataFrame:
     """Top ``k`` candidates per user by score descending, ties by product id."""
-    return top_k(candidates, "customer_id", F.col("score"), "product_id", k)
+    return top_k(candidates, "customer_id", F.round("score", SCORE_DECIMALS), "product_id", k)
 
 
 def popular_fill(users: DataFrame, chosen: DataFrame | None, excluded: DataFrame | None,

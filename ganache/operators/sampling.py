@@ -6,7 +6,7 @@ The offsets 1..n-1 are cut into four near-equal strata and one offset is
 drawn per stratum from a seeded hash of the row key; the negatives are
 ``(p + offset) mod n``.  They are distinct and never ``p`` by construction,
 each catalogue product is about equally likely, and every positive costs
-four generated rows and one broadcast lookup.  (The draw is stratified, not
+four generated rows and one lookup.  (The draw is stratified, not
 simple random; a product outside the catalogue starts from a hashed ``p``.)
 """
 
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ganache.functions.hashing import seeded_int
-from ganache.operators.common import dense_index, small
+from ganache.operators.common import dense_index
 
 POSITIVE_COLUMNS = ["order_id", "line_no", "customer_id", "product_id", "order_date", "store_id",
                     "quantity", "discount"]
@@ -34,9 +34,8 @@ def item_negatives(positives: DataFrame, products: DataFrame, per_positive: int
     catalogue, n = catalogue_index(products)
     if n < per_positive + 1:
         raise ValueError(f"catalogue of {n} products cannot give {per_positive} distinct negatives")
-    cat = small(catalogue)
     key = [F.col("order_id"), F.col("line_no")]
-    base = positives.join(cat, "product_id", "left").withColumn(
+    base = positives.join(catalogue, "product_id", "left").withColumn(
         "_p", F.coalesce(F.col("pidx"), seeded_int(seed, n, *key, F.lit("base"))))
     draws = []
     for s in range(per_positive):
@@ -46,7 +45,7 @@ def item_negatives(positives: DataFrame, products: DataFrame, per_positive: int
         draws.append(F.pmod(F.col("_p") + offset, F.lit(n)))
     negs = (base.select(*[c for c in POSITIVE_COLUMNS if c != "product_id" and c != "discount"],
                         F.explode(F.array(*draws)).alias("pidx"))
-            .join(cat.select(F.col("pidx"), F.col("product_id")), "pidx")
+            .join(catalogue.select("pidx", "product_id"), "pidx")
             .select(*POSITIVE_COLUMNS[:3], "product_id", "order_date", "store_id", "quantity",
                     F.lit(0.0).alias("discount"), F.lit(0).alias("label")))
     pos = positives.select(*POSITIVE_COLUMNS, F.lit(1).alias("label"))
@@ -62,7 +61,7 @@ def pair_negatives(positives: DataFrame, customers: DataFrame, products: DataFra
     key = [F.col("order_id"), F.col("line_no")]
     draws = positives.select(seeded_int(seed, n_users, *key, F.lit("user")).alias("uidx"),
                              seeded_int(seed, n_items, *key, F.lit("item")).alias("iidx"))
-    negs = (draws.join(users, "uidx").join(small(items), "iidx")
+    negs = (draws.join(users, "uidx").join(items, "iidx")
             .select("customer_id", "product_id", F.lit(0).alias("label")))
     pos = positives.select("customer_id", "product_id", F.lit(1).alias("label"))
     return pos.unionByName(negs)

@@ -11,22 +11,24 @@ do the fitting.
 
 from __future__ import annotations
 
-import hashlib
 import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ganache.operators import metrics
+from ganache.operators import metrics, requests
+from ganache.operators import recommend as rec
 from ganache.plans import neural as nn
 from ganache.plans import rankers as rk
 from ganache.plans import recommendations as recs
 from ganache.plans import training
-from ganache.session import materialize, run_dir, work_dir
+from ganache.session import materialize, run_dir
 from ganache.sources.tables import Tables, clean_sales, test_rows
 
 # Names under which the request service asks for each recommender.
 MODELS = ("itemcf", "mba", "xgboost", "lightgbm", "neural", "hybrid")
+# Most items that a request may ask for.
+PUBLISHED_ITEMS = 10
 
 
 def _timed(fn):
@@ -35,30 +37,38 @@ def _timed(fn):
     return out, time.perf_counter() - start
 
 
-def fitted_recommenders(spark: SparkSession, folder: str, users: DataFrame | None = None,
-                        refit: bool = True) -> tuple[dict[str, DataFrame], dict[str, float]]:
-    """Recommendation tables of every model (for ``users`` if given) and fit seconds per model."""
-    nb = recs.NeighbourhoodInputs(spark, folder)
-    if users is not None:
-        nb.users = users
-        nb.history = materialize(nb.history.join(users, "customer_id", "left_semi"))
-    ranker, neural = rk.RankerInputs(spark, folder), nn.NeuralInputs(spark, folder)
-    fit = {}
-    _, fit["itemcf"] = _timed(nb.similarity)
-    _, fit["mba"] = _timed(nb.rules)
-    _, fit["xgboost"] = _timed(lambda: ranker.model(rk.DEPTH6, refit=refit))
-    _, fit["lightgbm"] = _timed(lambda: ranker.model(rk.LEAF31, refit=refit))
-    _, fit["neural"] = _timed(lambda: (neural.factors(), neural.perceptron(refit=refit)))
-    fit["hybrid"] = fit["itemcf"] + fit["lightgbm"]
-    tables = {
-        "itemcf": recs.itemcf_recommendations(nb),
-        "mba": recs.rules_recommendations(nb),
-        "xgboost": rk.catalogue_recommendations(ranker, rk.DEPTH6, users),
-        "lightgbm": rk.catalogue_recommendations(ranker, rk.LEAF31, users),
-        "neural": nn.neural_recommendations(neural, users),
-        "hybrid": rk.hybrid_recommendations(ranker, nb),
-    }
-    return tables, fit
+class FittedRecommenders:
+    """The recommendation tables of every model and the seconds each took to fit.
+
+    ``users`` (default: every test customer) get up to ``k`` items from each
+    model.  Inputs that several models share are built before the clock
+    starts.  With ``refit`` every model is fitted anew.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, users: DataFrame | None = None, k: int = rk.K,
+                 refit: bool = True):
+        self.neighbourhood = nb = recs.NeighbourhoodInputs(spark, folder, users)
+        ranker, neural = rk.RankerInputs(spark, folder), nn.NeuralInputs(spark, folder, refit)
+        if refit:
+            ranker.training_features()
+            neural.index()
+        self.fit_seconds = fit = {}
+        _, fit["itemcf"] = _timed(nb.similarity)
+        _, fit["mba"] = _timed(nb.rules)
+        _, fit["xgboost"] = _timed(lambda: ranker.model(rk.DEPTH6, refit))
+        _, fit["lightgbm"] = _timed(lambda: ranker.model(rk.LEAF31, refit))
+        _, fit["neural"] = _timed(neural.perceptron)
+        fit["hybrid"] = fit["itemcf"] + fit["lightgbm"]
+        # Each model was saved when it was fitted; scoring loads it from there.
+        neural.refit = False
+        self.tables = {
+            "itemcf": recs.itemcf_recommendations(nb, k),
+            "mba": recs.rules_recommendations(nb, k),
+            "xgboost": rk.catalogue_recommendations(ranker, rk.DEPTH6, users, k),
+            "lightgbm": rk.catalogue_recommendations(ranker, rk.LEAF31, users, k),
+            "neural": nn.neural_recommendations(neural, users, k),
+            "hybrid": rk.hybrid_recommendations(ranker, nb, k),
+        }
 
 
 def compare(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,15 +76,15 @@ def compare(spark: SparkSession, folder: str) -> DataFrame:
     purchases = Tables(spark, folder).raw("purchases")
     test = clean_sales(test_rows(purchases))
     users = materialize(training.evaluation_users(test_rows(purchases)))
-    tables, fit = fitted_recommenders(spark, folder, users)
+    fitted = FittedRecommenders(spark, folder, users)
     rows = []
     for name in MODELS:
-        summary = metrics.summary_metrics(metrics.per_user_metrics(tables[name], test, rk.K, users))
+        summary = metrics.summary_metrics(metrics.per_user_metrics(fitted.tables[name], test, rk.K, users))
         rows.append(summary.select(
             F.lit(name).alias("model"), F.col("users").cast("long").alias("eval_users"),
             F.col("precision").alias("precision_at_5"), F.col("recall").alias("recall_at_5"),
             F.col("f1").alias("f1_at_5"), F.col("hit_rate").alias("hit_rate_at_5"),
-            F.lit(float(fit[name])).alias("fit_seconds")))
+            F.lit(fitted.fit_seconds[name]).alias("fit_seconds")))
     out = rows[0]
     for r in rows[1:]:
         out = out.unionByName(r)
@@ -88,14 +98,45 @@ def offline_model_comparison(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def known_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Every customer with a train row: all who can be recommended more than popular items."""
+    return Tables(spark, folder).train().select("customer_id").where("customer_id IS NOT NULL").distinct()
+
+
+def answer_lists(fitted: FittedRecommenders) -> DataFrame:
+    """(user_id, model_used, items): the list each model serves to each known customer.
+
+    The rows without a user id hold the popular items that everyone else gets.
+    """
+    products = fitted.neighbourhood.tables.products()
+    fill = {name: recs.RULES_FILL if name == "mba" else recs.ITEMCF_FILL for name in MODELS}
+    lists = None
+    for name, table in fitted.tables.items():
+        if name == "itemcf":
+            rows = rec.calibrate(table, name, recs.ITEMCF_SLOPE, recs.ITEMCF_FILL)
+        elif name == "mba":
+            rows = rec.calibrate(table, name, recs.RULES_SLOPE, recs.RULES_FILL)
+        else:
+            rows = table.withColumn("confidence", F.round("probability", 4))
+        popular = fitted.neighbourhood.popular.where(F.col("rank") <= PUBLISHED_ITEMS).select(
+            F.lit(None).cast("string").alias("customer_id"), "rank", "product_id", F.lit(fill[name]).alias("confidence"))
+        own = requests.item_lists(rows.select(*popular.columns).unionByName(popular), products).select(
+            F.col("customer_id").alias("user_id"), F.lit(name).alias("model_used"), "items")
+        lists = own if lists is None else lists.unionByName(own)
+    return lists
+
+
 def train_and_publish_models(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit all recommenders and publish their tables, models and the lookups; one row per artefact."""
-    key = hashlib.sha1(folder.encode()).hexdigest()[:16]
-    out = f"{work_dir(spark)}/ganache/published/{key}"
-    tables, _ = fitted_recommenders(spark, folder, refit=False)
-    nb = recs.NeighbourhoodInputs(spark, folder)
+    """Fit all recommenders and publish their tables, models and the lookups; one row per artefact.
+
+    Every known customer gets ten items from each model, the most that a
+    request may ask for.
+    """
+    out = run_dir(spark, "published")
+    fitted = FittedRecommenders(spark, folder, materialize(known_customers(spark, folder)), PUBLISHED_ITEMS)
+    nb = fitted.neighbourhood
     artefacts = {"popular_items": nb.popular, "item_similarity": nb.similarity(), "pair_rules": nb.rules()}
-    artefacts.update({f"recommendations_{name}": df for name, df in tables.items()})
+    artefacts.update({f"recommendations_{name}": df for name, df in fitted.tables.items()})
     written = []
     for name, df in artefacts.items():
         path = f"{out}/{name}"
@@ -115,11 +156,11 @@ def fit_and_scoring_throughput(spark: SparkSession, folder: str) -> DataFrame:
     purchases = Tables(spark, folder).raw("purchases")
     users = materialize(training.evaluation_users(test_rows(purchases)))
     n_users = users.count()
-    tables, fit = fitted_recommenders(spark, folder, users)
+    fitted = FittedRecommenders(spark, folder, users)
     rows = []
     for name in MODELS:
-        _, seconds = _timed(lambda: tables[name].write.format("noop").mode("overwrite").save())
-        rows.append((name, float(fit[name]), n_users, float(seconds),
+        _, seconds = _timed(lambda: fitted.tables[name].write.format("noop").mode("overwrite").save())
+        rows.append((name, fitted.fit_seconds[name], n_users, float(seconds),
                      n_users / seconds if seconds > 0 else None,
                      1000.0 * seconds / n_users if n_users else None))
     return spark.createDataFrame(

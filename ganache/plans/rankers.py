@@ -3,15 +3,12 @@
 The train statistics behind the features are computed once per job and
 checkpointed; the labelled training table (a bounded seeded sample with
 four negatives each) is checkpointed before the many passes of tree
-fitting.  Fitted models are published below the shared work folder, keyed
-by the data folder and model name, and reused by later jobs of the same
-session or cluster (``refit=True`` fits again).
+fitting.  Fitted models are saved below the shared work folder and reused by
+later jobs as long as the data files stay the same (``refit=True`` fits again).
 """
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,12 +16,14 @@ from pyspark.sql import functions as F
 from ganache.operators import features as feat
 from ganache.operators import profiles, rankers, sampling
 from ganache.operators.common import top_k
+from ganache.plans import models, training
 from ganache.plans import recommendations as recs
-from ganache.plans import training
-from ganache.session import materialize, work_dir
-from ganache.sources.tables import Tables, clean_sales, test_rows, train_rows
+from ganache.session import materialize
+from ganache.sources.tables import SPLIT_DATE, Tables, clean_sales, test_rows, train_rows
 
 K = 5
+# The training table is a bounded sample: at most 250,000 rows, dealt over this many tasks.
+FIT_PARTITIONS = 8
 HYBRID_RECALL = 10
 HOLDOUT_POSITIVES = 10_000
 # Confidence shown when a ranker row carries no probability.
@@ -52,7 +51,7 @@ class RankerInputs:
         self.lookups = feat.FeatureTables(self.train, t.raw("shoppers"), t.products(), t.stores())
         for name in ("user_stats", "item_stats", "user_item", "user_brand", "user_category"):
             setattr(self.lookups, name, materialize(getattr(self.lookups, name)))
-        self._training = None
+        self._training = self._folder = None
 
     def training_features(self) -> DataFrame:
         """The labelled sample (positives and four item negatives each) with its features."""
@@ -61,37 +60,34 @@ class RankerInputs:
             positives = materialize(training.positive_sample(train_rows(purchases)))
             samples = sampling.item_negatives(positives, self.tables.raw("products"),
                                               training.NEGATIVES_PER_POSITIVE, training.SEED)
-            self._training = materialize(
-                feat.ranker_features(samples, self.lookups, ["customer_id", "product_id", "label"]))
+            features = feat.ranker_features(samples, self.lookups, ["customer_id", "product_id", "label"])
+            self._training = materialize(features.repartition(FIT_PARTITIONS, "customer_id", "product_id"))
         return self._training
 
-    def modal_context(self) -> DataFrame:
-        """(customer_id, store_id, order_date): each test customer's modal store and date."""
+    def context(self, users: DataFrame | None = None) -> DataFrame:
+        """(customer_id, store_id, order_date): modal test store and date of ``users`` (default: test customers).
+
+        Users without a test row get no store and the first test day.
+        """
         test = clean_sales(test_rows(self.tables.raw("purchases")))
-        return profiles.user_modal_context(test).select(
+        modal = profiles.user_modal_context(test).select(
             "customer_id", F.col("modal_store").alias("store_id"), F.col("modal_date").alias("order_date"))
+        if users is None:
+            return modal
+        return users.select("customer_id").join(modal, "customer_id", "left").withColumn(
+            "order_date", F.coalesce("order_date", F.lit(SPLIT_DATE).cast("date")))
 
     def candidate_features(self, users: DataFrame | None = None) -> DataFrame:
-        """Features of every (test customer, catalogue product); ``users`` restricts the customers."""
-        context = self.modal_context()
-        if users is not None:
-            context = context.join(users.select("customer_id"), "customer_id", "left_semi")
-        pairs = feat.catalogue_pairs(context, self.tables.raw("products"))
-        return feat.ranker_features(pairs, self.lookups)
+        """Features of every catalogue product for each of ``users`` (default: every test customer)."""
+        return feat.catalogue_features(self.context(users), self.tables.raw("products"), self.lookups)
 
     def model(self, name: str, refit: bool = False) -> PipelineModel:
-        """The published model ``name``, fitted and saved first if missing."""
-        key = hashlib.sha1(self.folder.encode()).hexdigest()[:16]
-        path = f"{work_dir(self.spark)}/ganache/models/{key}/{name}"
-        if not refit:
-            try:
-                return PipelineModel.load(path)
-            except Exception:
-                pass
+        """The model ``name`` of the present data, fitted and saved first if missing."""
         depth, categorical = _MODEL_SETTINGS[name]
-        model = rankers.fit(self.training_features(), depth, categorical)
-        model.write().overwrite().save(path)
-        return model
+        if self._folder is None:
+            self._folder = models.artefact_dir(self.tables)
+        return models.saved_or_fitted(self.tables, f"{self._folder}/{name}", PipelineModel.load,
+                                      lambda: rankers.fit(self.training_features(), depth, categorical), refit)
 
 
 # ---------------------------------------------------------------- features
@@ -184,10 +180,11 @@ def ranked(scored: DataFrame, k: int = K) -> DataFrame:
             .select("customer_id", F.col("rank").cast("int").alias("rank"), "product_id", "probability"))
 
 
-def catalogue_recommendations(inputs: RankerInputs, name: str, users: DataFrame | None = None) -> DataFrame:
-    """Whole-catalogue top-5 per test customer by model ``name`` in the modal context."""
+def catalogue_recommendations(inputs: RankerInputs, name: str, users: DataFrame | None = None,
+                              k: int = K) -> DataFrame:
+    """Whole-catalogue top ``k`` per user (default: test customers) by model ``name`` in the modal context."""
     model = inputs.model(name)
-    return ranked(rankers.score(model, inputs.candidate_features(users), ["customer_id", "product_id"]))
+    return ranked(rankers.score(model, inputs.candidate_features(users), ["customer_id", "product_id"]), k)
 
 
 def gbdt_recommend(spark: SparkSession, folder: str) -> DataFrame:
@@ -205,13 +202,13 @@ def ranker_confidence(spark: SparkSession, folder: str) -> DataFrame:
                     missing.alias("prob_missing"))
 
 
-def hybrid_recommendations(inputs: RankerInputs, neighbourhood: recs.NeighbourhoodInputs) -> DataFrame:
-    """Ten item-based recalls per user of ``neighbourhood``, the five best by the leaf-sized model."""
+def hybrid_recommendations(inputs: RankerInputs, neighbourhood: recs.NeighbourhoodInputs, k: int = K) -> DataFrame:
+    """Ten item-based recalls per user of ``neighbourhood``, the ``k`` best by the leaf-sized model."""
     model = inputs.model(LEAF31)
     recall = recs.itemcf_recommendations(neighbourhood, HYBRID_RECALL)
-    rows = recall.select("customer_id", "product_id").join(inputs.modal_context(), "customer_id")
+    rows = recall.select("customer_id", "product_id").join(inputs.context(neighbourhood.users), "customer_id")
     scored = rankers.score(model, feat.ranker_features(rows, inputs.lookups), ["customer_id", "product_id"])
-    return ranked(scored)
+    return ranked(scored, k)
 
 
 def hybrid_recommend(spark: SparkSession, folder: str) -> DataFrame:

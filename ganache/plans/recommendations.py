@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from ganache.functions.codes import DEFAULT_AGE
 from ganache.operators import metrics, pairs, profiles
 from ganache.operators import recommend as rec
-from ganache.operators.common import small
 from ganache.session import materialize
 from ganache.sources.tables import Tables, test_rows, train_rows
 
@@ -196,12 +195,13 @@ class NeighbourhoodInputs:
     not change under re-delivered copies.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, users: DataFrame | None = None):
+        """``users`` (customer_id) get recommendations; by default every customer with a test row."""
         t = Tables(spark, folder)
         self.tables = t
         self.inter = materialize(profiles.interactions(t.train()))
         self.test = test_rows(t.raw("purchases"))
-        self.users = materialize(profiles.test_users(self.test))
+        self.users = materialize(profiles.test_users(self.test) if users is None else users)
         self.history = materialize(profiles.user_items(self.inter).join(self.users, "customer_id", "left_semi"))
         self.popular = materialize(profiles.popular_items(self.inter, POPULAR_N))
         self._sim = None
@@ -242,12 +242,12 @@ def _recommend_sql(weight_cte: str, source: str) -> str:
     return _TRAIN_CTE + _PAIRS_CTE + _POPULAR_CTE + f""",
 users AS (SELECT DISTINCT customer_id FROM te),
 h AS (SELECT ui.* FROM ui JOIN users USING (customer_id)),
-cand AS (SELECT h.customer_id, e.item_j AS product_id, round(sum(e.w), 9) AS score
+cand AS (SELECT h.customer_id, e.item_j AS product_id, sum(e.w) AS score
          FROM h JOIN ({weight_cte}) e ON e.item_i = h.product_id
          WHERE NOT EXISTS (SELECT 1 FROM h x WHERE x.customer_id = h.customer_id AND x.product_id = e.item_j)
          GROUP BY 1, 2),
 top AS (SELECT customer_id, product_id, score,
-               row_number() OVER (PARTITION BY customer_id ORDER BY score DESC, product_id) AS rk
+               row_number() OVER (PARTITION BY customer_id ORDER BY round(score, 9) DESC, product_id) AS rk
         FROM cand QUALIFY rk <= 5),
 cnt AS (SELECT users.customer_id, count(top.product_id) AS c
         FROM users LEFT JOIN top USING (customer_id) GROUP BY 1),
@@ -281,12 +281,12 @@ def rules_recommend_plain_fallback(spark: SparkSession, folder: str) -> DataFram
 RULES_RECOMMEND_PLAIN_FALLBACK_SQL = _TRAIN_CTE + _PAIRS_CTE + _POPULAR_CTE + """,
 users AS (SELECT DISTINCT customer_id FROM te),
 h AS (SELECT ui.* FROM ui JOIN users USING (customer_id)),
-cand AS (SELECT h.customer_id, e.item_j AS product_id, round(sum(e.lift), 9) AS score
+cand AS (SELECT h.customer_id, e.item_j AS product_id, sum(e.lift) AS score
          FROM h JOIN rules e ON e.item_i = h.product_id
          WHERE NOT EXISTS (SELECT 1 FROM h x WHERE x.customer_id = h.customer_id AND x.product_id = e.item_j)
          GROUP BY 1, 2),
 top AS (SELECT customer_id, product_id, score,
-               row_number() OVER (PARTITION BY customer_id ORDER BY score DESC, product_id) AS rk
+               row_number() OVER (PARTITION BY customer_id ORDER BY round(score, 9) DESC, product_id) AS rk
         FROM cand QUALIFY rk <= 5)
 SELECT customer_id, CAST(rk AS INTEGER) AS rank, product_id, score, 'mba' AS source FROM top
 UNION ALL
@@ -391,7 +391,7 @@ def response_table(recs_with_confidence: DataFrame, customers: DataFrame, produc
         F.coalesce("_cocoa", F.lit(0.0)).alias("cocoa_percent"),
         F.coalesce("_weight", F.lit(0.0)).alias("weight_g"),
         F.round("confidence", 4).alias("probability"))
-    items = (recs_with_confidence.join(small(p), "product_id", "left")
+    items = (recs_with_confidence.join(p, "product_id", "left")
              .groupBy("customer_id").agg(F.array_sort(F.collect_list(item)).alias("_items")))
     c = customers.select("customer_id", F.col("age").alias("_age"), F.col("gender").alias("_gender"),
                          F.col("loyalty_member").alias("_loyalty"))

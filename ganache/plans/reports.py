@@ -69,8 +69,14 @@ LOAD_STORES_SQL = "SELECT store_id, store_name, city, country, store_type FROM s
 
 
 def chronological_split(spark: SparkSession, folder: str) -> DataFrame:
-    """Every distinct sales line labelled train (before the cut) or test."""
-    return with_split(Tables(spark, folder).sales()).select("order_id", "line_no", "order_date", "split")
+    """Every distinct sales line labelled train (before the cut) or test.
+
+    Both sales tables are written, as the folders ``split=train`` and
+    ``split=test`` of one table.
+    """
+    path = run_dir(spark, "sales_split")
+    with_split(Tables(spark, folder).sales()).write.partitionBy("split").parquet(path)
+    return spark.read.parquet(path).select("order_id", "line_no", "order_date", "split")
 
 
 CHRONOLOGICAL_SPLIT_SQL = """
@@ -80,6 +86,22 @@ FROM purchases
 """
 
 
+def calendar_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per day of the sales period with its year, month, ISO week and weekday (Monday 0)."""
+    period = Tables(spark, folder).raw("purchases").agg(F.min("order_date").alias("a"), F.max("order_date").alias("b"))
+    days = period.where("a IS NOT NULL").select(F.explode(F.sequence("a", "b")).alias("date"))
+    return days.select("date", F.year("date").alias("year"), F.month("date").alias("month"),
+                       F.weekofyear("date").alias("iso_week"), F.weekday("date").alias("weekday"))
+
+
+CALENDAR_DIMENSION_SQL = """
+WITH d AS (SELECT CAST(unnest(generate_series(min(order_date), max(order_date), INTERVAL 1 DAY)) AS DATE) AS date
+           FROM purchases)
+SELECT date, CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month,
+       CAST(weekofyear(date) AS INTEGER) AS iso_week, CAST(isodow(date) - 1 AS INTEGER) AS weekday FROM d
+"""
+
+
 def _enriched(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return eda.enrich_sales(t.sales(), t.products(), t.stores(), t.customers())

@@ -9,13 +9,16 @@ partitioned.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ganache.functions.codes import BRANDS, CATEGORIES, STORE_TYPES, code_of
 from ganache.operators import sampling
 from ganache.operators.common import dense_index, exclusive_prefix_sum, seeded_sample
-from ganache.session import materialize
+from ganache.plans import models
+from ganache.session import materialize, run_dir, stored
 from ganache.sources.tables import SPLIT_DATE, Tables, clean_sales, test_rows, train_rows
 
 SEED = 42
@@ -41,7 +44,9 @@ def store_lookup(stores: DataFrame) -> DataFrame:
 
 
 def store_lookup_table(spark: SparkSession, folder: str) -> DataFrame:
-    return store_lookup(Tables(spark, folder).stores())
+    """The store lookup, written beside the models fitted on the same data."""
+    t = Tables(spark, folder)
+    return stored(store_lookup(t.stores()), f"{models.artefact_dir(t)}/store_lookup_{uuid.uuid4().hex}")
 
 
 STORE_LOOKUP_TABLE_SQL = """
@@ -84,7 +89,8 @@ def demo_customers(shoppers: DataFrame, n: int = DEMO_CUSTOMERS, seed: int = SEE
 
 
 def demo_customer_sample(spark: SparkSession, folder: str) -> DataFrame:
-    return demo_customers(Tables(spark, folder).raw("shoppers"))
+    """The sample, written together with the store and product lookups."""
+    return spark.read.parquet(publish_lookups(spark, folder, run_dir(spark, "lookups"))["demo_customers"])
 
 
 def publish_lookups(spark: SparkSession, folder: str, out_dir: str) -> dict[str, str]:
@@ -177,7 +183,7 @@ def auc(scored: DataFrame, score: str = "score", label: str = "label") -> DataFr
     The rows are reduced to one (score, positives, negatives) row per
     distinct score with a map-side partial aggregate; a distributed prefix
     sum gives each score the negatives ranked below it.  The sums are done
-    in integers (doubled to keep the half) so the result does not depend
+    in whole numbers of 38 digits (doubled to keep the half) so the result does not depend
     on the order of addition.
     """
     per_score = (scored.where(F.col(score).isNotNull() & F.col(label).isNotNull())
@@ -188,7 +194,8 @@ def auc(scored: DataFrame, score: str = "score", label: str = "label") -> DataFr
     tot = ranked.agg(
         F.coalesce(F.sum("_p"), F.lit(0)).cast("long").alias("positives"),
         F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("negatives"),
-        F.sum(F.col("_p") * (2 * F.col("_below") + F.col("_n"))).cast("double").alias("_twice"))
+        F.sum(F.col("_p").cast("decimal(19,0)") * (2 * F.col("_below") + F.col("_n")).cast("decimal(19,0)"))
+        .cast("double").alias("_twice"))
     ok = (F.col("positives") > 0) & (F.col("negatives") > 0)
     value = F.col("_twice") / (F.lit(2.0) * F.col("positives") * F.col("negatives"))
     return tot.select("positives", "negatives", F.when(ok, value).alias("auc"))
