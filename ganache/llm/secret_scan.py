@@ -1,12 +1,13 @@
-"""Credentials in texts, judged by who else has them.
+"""Credentials in texts, judged by who else wrote them down.
 
-Patterns propose candidates.  A credential that only one or two owners hold
-looks live; one that stands in many owners' documents is an example that
-everybody copied.  So candidates are counted over the whole corpus: distinct
-owners and distinct repositories per hash of the secret value.
+Patterns propose candidates.  A credential that only few owners and
+repositories hold looks live; one that many wrote into texts of their own is
+an example.  So candidates are counted over the whole corpus: distinct owners
+and distinct repositories per hash of the secret value.
 
-``assign``, ``access`` and ``hex`` spans are always reported; ``github``,
-``slack`` and ``url`` spans only if they look live.
+A leaked key does not become harmless when the text around it is copied.
+Places with the same surroundings therefore count once, for the first owner
+and repository that have them.
 """
 
 from __future__ import annotations
@@ -14,11 +15,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ganache.llm.spans import find_spans, in_order, span_text
+from ganache.llm.spans import CONTEXT_CHARS, find_spans, in_order, span_text
 from ganache.session import materialize
 
-# Secrets held by more owners than this count as copied examples.
+# Secrets that more owners or more repositories wrote down count as examples.
+# An owner may well use one live key in several repositories.
 MAX_OWNERS = 2
+MAX_REPOSITORIES = 10
 PLACEHOLDER = "[secret removed]"
 
 ASSIGN = (r"(?i:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?"
@@ -37,15 +40,26 @@ ADDED_KINDS = {
 KINDS = BASE_KINDS | ADDED_KINDS
 
 
+def surroundings(span: Column) -> Column:
+    """Hashes of the text to the left and to the right of a span.
+
+    Where the text ends early, the other side fills up, so that two texts
+    ending with the same secret still differ.
+    """
+    left, right = span["left"], span["right"]
+    return F.array(F.xxhash64(left, F.left(right, CONTEXT_CHARS - F.length(left))),
+                   F.xxhash64(right, F.right(left, CONTEXT_CHARS - F.length(right))))
+
+
 def candidates(text: Column) -> Column:
-    """Array of (kind, start, end, secret) of everything in ``text`` that may be a credential."""
+    """Array of (kind, start, end, secret, around) of everything in ``text`` that may be a credential."""
     whole = F.coalesce(text, F.lit(""))
 
     def of_kind(kind: str) -> Column:
         pattern, group, shortest = KINDS[kind]
         found = F.transform(find_spans(whole, pattern), lambda s: F.struct(
             F.lit(kind).alias("kind"), s["start"].alias("start"), s["end"].alias("end"),
-            F.regexp_extract(s["value"], pattern, group).alias("secret")))
+            F.regexp_extract(s["value"], pattern, group).alias("secret"), surroundings(s).alias("around")))
         return F.filter(found, lambda s: F.length(s["secret"]) >= shortest)
 
     return in_order(F.concat(*map(of_kind, KINDS)), list(KINDS))
@@ -54,17 +68,22 @@ def candidates(text: Column) -> Column:
 def ownership(found: DataFrame) -> DataFrame:
     """Per secret hash: ``n_owners``, ``n_repositories`` and ``live``.
 
-    ``found`` has one row per candidate with ``key``, ``owner`` and
-    ``repository``.  Counting first removes repeats within each task, so a
-    secret that a third of all documents contain does not gather in one.
+    ``found`` has one row per candidate with ``key``, ``owner``,
+    ``repository`` and ``around``.  A copied passage may begin or end with the
+    secret, so both sides are counted and the lower count holds.  Repeats are
+    removed within each task first, so a secret that a third of all documents
+    contain does not gather in one.
     """
-    return found.groupBy("key").agg(
-        F.count_distinct("owner").alias("n_owners"), F.count_distinct("repository").alias("n_repositories")) \
-        .withColumn("live", F.col("n_owners") <= MAX_OWNERS)
+    places = found.select("key", "owner", "repository", F.posexplode("around").alias("side", "context")) \
+        .groupBy("key", "side", "context").agg(F.min(F.struct("owner", "repository")).alias("first"))
+    sides = places.groupBy("key", "side").agg(
+        F.count_distinct("first.owner").alias("n_owners"), F.count_distinct("first.repository").alias("n_repositories"))
+    return sides.groupBy("key").agg(F.min("n_owners").alias("n_owners"), F.min("n_repositories").alias("n_repositories")) \
+        .withColumn("live", (F.col("n_owners") <= MAX_OWNERS) & (F.col("n_repositories") <= MAX_REPOSITORIES))
 
 
 def judged(docs: DataFrame, keep: list[Column], owner: Column, repository: Column, text: Column) -> DataFrame:
-    """Every row of ``docs`` as ``keep`` columns with ``spans``: (kind, start, end, secret, live).
+    """Every row of ``docs`` as ``keep`` columns with ``spans``: (kind, start, end, secret, around, live).
 
     A null text has no spans.  A null owner counts as one more owner.
     """
@@ -72,7 +91,8 @@ def judged(docs: DataFrame, keep: list[Column], owner: Column, repository: Colum
         *keep, F.monotonically_increasing_id().alias("_row"), F.coalesce(owner.cast("string"), F.lit("")).alias("_owner"),
         F.coalesce(repository.cast("string"), F.lit("")).alias("_repository"), candidates(text).alias("_found")))
     each = rows.select("_row", F.col("_owner").alias("owner"), F.col("_repository").alias("repository"),
-                       F.explode("_found").alias("span")).withColumn("key", F.sha2("span.secret", 256))
+                       F.explode("_found").alias("span")) \
+        .withColumns({"key": F.sha2("span.secret", 256), "around": F.col("span.around")})
     spans = each.join(ownership(each), "key").groupBy("_row").agg(
         F.collect_list(F.struct("span.*", "live")).alias("spans"))
     found = rows.join(spans, "_row", "left").drop("_row", "_owner", "_repository", "_found")
@@ -83,15 +103,16 @@ def judged(docs: DataFrame, keep: list[Column], owner: Column, repository: Colum
 def secret_report(docs: DataFrame) -> DataFrame:
     """Per document: base matches per kind with a digest, all spans as text, live and copied secrets.
 
+    ``verdicts`` says ``live`` or ``copied`` for each of ``spans``, in the same order.
     Documents are taken as repositories and their sources as owners.
     """
     found = judged(docs, [F.col("doc_id")], F.col("source"), F.col("doc_id"), F.col("text"))
     base = F.filter("spans", lambda s: s["kind"].isin(list(BASE_KINDS)))
-    shown = F.filter("spans", lambda s: s["live"] | s["kind"].isin(list(BASE_KINDS)))
     kinds = F.transform("spans", lambda s: s["kind"])
     return found.select(
         "doc_id", *[(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in BASE_KINDS],
-        F.sha2(span_text(base), 256).alias("base_sha256"), span_text(shown).alias("spans"),
+        F.sha2(span_text(base), 256).alias("base_sha256"), span_text(F.col("spans")).alias("spans"),
+        F.array_join(F.transform("spans", lambda s: F.when(s["live"], "live").otherwise("copied")), ",").alias("verdicts"),
         F.size(F.filter("spans", lambda s: s["live"])).cast("long").alias("n_live"),
         F.size(F.filter("spans", lambda s: ~s["live"])).cast("long").alias("n_copied"))
 

@@ -12,33 +12,55 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters kept from before a match, for rules that look at nearby words.
+# Characters kept from each side of a match, for rules that look at nearby words.
 CONTEXT_CHARS = 40
 
-FOUND = "struct<at:int,found:array<struct<start:int,end:int,value:string,before:string>>>"
+PIECES = "struct<next:string,found:array<struct<value:string,piece:string,right:string>>>"
+FOUND = """struct<at:int,last:string,found:array<struct<
+    start:int,end:int,value:string,before:string,left:string,right:string>>>"""
+
+
+def head(text: Column) -> Column:
+    """The first ``CONTEXT_CHARS`` characters."""
+    return F.substring(text, 1, CONTEXT_CHARS)
+
+
+def tail(text: Column) -> Column:
+    """The last ``CONTEXT_CHARS`` characters."""
+    return F.substring(text, -CONTEXT_CHARS, CONTEXT_CHARS)
 
 
 def find_spans(text: Column, pattern: str) -> Column:
-    """Array of (start, end, value, before) of every match, in text order.
+    """Array of (start, end, value, before, left, right) of every match, in text order.
 
-    Offsets count code points, ``end`` is exclusive.  ``before`` holds up to
-    ``CONTEXT_CHARS`` characters between the previous match and this one.
-    A text without a match gives an empty array.
+    Offsets count code points, ``end`` is exclusive.  ``left`` and ``right``
+    hold up to ``CONTEXT_CHARS`` characters of the text on either side, other
+    matches included; ``before`` is the part of ``left`` after the previous
+    match.  A text without a match gives an empty array.
     """
-    values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    pieces = F.split(text, pattern, -1)
-    none = F.from_json(F.lit('{"at":0,"found":[]}'), FOUND)
+    pairs = F.zip_with(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1),
+                       lambda v, p: F.struct(v.alias("value"), p.alias("piece")))
+    end_of_text = F.from_json(F.lit('{"next":"","found":[]}'), PIECES)
+    none = F.from_json(F.lit('{"at":0,"last":"","found":[]}'), FOUND)
+
+    def add_right(acc: Column, pair: Column) -> Column:
+        # The piece after the last match comes without a value.
+        span = F.struct(pair["value"].alias("value"), pair["piece"].alias("piece"), acc["next"].alias("right"))
+        following = F.concat(head(pair["piece"]), F.coalesce(head(pair["value"]), F.lit("")), acc["next"])
+        return F.struct(head(following).alias("next"), F.concat(F.array(span), acc["found"]).alias("found"))
 
     def step(acc: Column, pair: Column) -> Column:
         start = acc["at"] + F.length(pair["piece"])
         end = start + F.length(pair["value"])
+        left = tail(F.concat(acc["last"], tail(pair["piece"])))
         span = F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"),
-                        F.substring(pair["piece"], -CONTEXT_CHARS, CONTEXT_CHARS).alias("before"))
-        return F.struct(end.alias("at"), F.concat(acc["found"], F.array(span)).alias("found"))
+                        tail(pair["piece"]).alias("before"), left.alias("left"), pair["right"].alias("right"))
+        return F.struct(end.alias("at"), tail(F.concat(left, tail(pair["value"]))).alias("last"),
+                        F.concat(acc["found"], F.array(span)).alias("found"))
 
-    pairs = F.zip_with(values, F.slice(pieces, 1, F.size(values)),
-                       lambda v, p: F.struct(v.alias("value"), p.alias("piece")))
-    return F.when(text.rlike(pattern), F.aggregate(pairs, none, step, lambda acc: acc["found"])) \
+    matches = F.filter(F.aggregate(F.reverse(pairs), end_of_text, add_right, lambda acc: acc["found"]),
+                       lambda p: p["value"].isNotNull())
+    return F.when(text.rlike(pattern), F.aggregate(matches, none, step, lambda acc: acc["found"])) \
         .otherwise(none["found"])
 
 
