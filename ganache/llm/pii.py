@@ -21,6 +21,28 @@ from ganache.llm.spans import find_spans, in_order, span_text
 MIN_SCORE = 0.5
 CONTEXT_WEIGHT = 0.3
 
+# Characters of an iban by country, and the countries whose numbers have only digits after the code.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+DIGIT_COUNTRIES = set("AE AT BA BE CR CZ DE DK EE ES FI FO GL HR HU IL IS LT LY ME MR NO PL PT RS SE SI SK ST TL TN VA XK".split())
+
+
+def iban_pattern() -> str:
+    """Account numbers of each country's own length, so that what follows is never taken in."""
+    forms = []
+    for length, countries in IBAN_COUNTRIES.items():
+        for kind, chosen in (("0-9", set(countries.split()) & DIGIT_COUNTRIES),
+                             ("A-Z0-9", set(countries.split()) - DIGIT_COUNTRIES)):
+            if chosen:
+                forms.append(f"(?:{'|'.join(sorted(chosen))})[0-9]{{2}}(?: ?[{kind}]){{{length - 4}}}")
+    return rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{'|'.join(forms)})(?![A-Za-z0-9])"
+
+
 BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 
 
@@ -45,8 +67,7 @@ BASE_KINDS = [
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", 0.6, r"\b(?:phone|tel|call|mobile|fax)\b"),
 ]
 ADDED_KINDS = [
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}+(?![A-Za-z0-9])",
-         0.8, r"\b(?:iban|account|bank|transfer)\b"),
+    Kind("iban", iban_pattern(), 0.8, r"\b(?:iban|account|bank|transfer)\b"),
     Kind("ssn", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", 0.3, r"\b(?:ssn|social security)\b"),
 ]
 KIND_NAMES = [k.name for k in BASE_KINDS + ADDED_KINDS]
