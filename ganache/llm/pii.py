@@ -6,7 +6,8 @@ table without a shuffle.  Texts are read whole.
 * ``email``, ``ip``, ``card``, ``phone`` are kept whenever their own check
   holds (parts up to 255, Luhn, digit counts); their score is informative.
 * ``iban`` (mod-97) and ``ssn`` (no checksum) are kept from ``MIN_SCORE`` on,
-  which an ``ssn`` reaches only beside a word that names it.
+  which an ``ssn`` reaches only near a word that names it, before or after,
+  or in a list with one that does.
 """
 
 from __future__ import annotations
@@ -16,11 +17,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ganache.llm.spans import find_spans, in_order, span_text
+from ganache.llm.spans import CONTEXT_CHARS, find_spans, in_order, span_text
 
 MIN_SCORE = 0.5
 CONTEXT_WEIGHT = 0.3
 
+RUN = """struct<start:int,end:int,named:boolean,found:array<struct<
+    start:int,end:int,before:string,named:boolean>>>"""
+
 # Characters of an iban by country, and the countries whose numbers have only digits after the code.
 IBAN_COUNTRIES = {
     15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
@@ -48,7 +52,7 @@ BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 
 @dataclass(frozen=True)
 class Kind:
-    """One kind of personal data: its pattern, prior score and telling words just before it."""
+    """One kind of personal data: its pattern, prior score, words near it that name it and words before it that speak against it."""
 
     name: str
     pattern: str
@@ -68,7 +72,7 @@ BASE_KINDS = [
 ]
 ADDED_KINDS = [
     Kind("iban", iban_pattern(), 0.8, r"\b(?:iban|account|bank|transfer)\b"),
-    Kind("ssn", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", 0.3, r"\b(?:ssn|social security)\b"),
+    Kind("ssn", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", 0.3, r"\b(?:ssns?|social security)\b"),
 ]
 KIND_NAMES = [k.name for k in BASE_KINDS + ADDED_KINDS]
 
@@ -107,17 +111,37 @@ def confirmed(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
+def named_in_run(spans: Column) -> Column:
+    """The spans in reverse order, ``named`` also where the one before is named and close by.
+
+    Applied twice, it lets a whole list share the word at its start or end.
+    """
+    def step(acc: Column, s: Column) -> Column:
+        gap = F.greatest(s["start"] - acc["end"], acc["start"] - s["end"])
+        named = (s["named"] | (acc["named"] & (gap <= CONTEXT_CHARS))).alias("named")
+        span = F.struct(s["start"].alias("start"), s["end"].alias("end"), s["before"].alias("before"), named)
+        return F.struct(s["start"].alias("start"), s["end"].alias("end"), named,
+                        F.concat(F.array(span), acc["found"]).alias("found"))
+
+    none = F.from_json(F.lit('{"start":0,"end":0,"named":false,"found":[]}'), RUN)
+    return F.aggregate(spans, none, step, lambda acc: acc["found"])
+
+
 def kind_entities(text: Column, kind: Kind) -> Column:
     """Confirmed spans of one kind with their score."""
+    def placed(s: Column) -> Column:
+        near = F.lower(F.concat_ws(" ", s["left"], s["right"]))
+        return F.struct(s["start"].alias("start"), s["end"].alias("end"), s["before"].alias("before"),
+                        near.rlike(kind.words).alias("named"))
+
     def scored(s: Column) -> Column:
-        near = F.lower(s["before"])
-        score = (F.lit(kind.prior) + F.when(near.rlike(kind.words), CONTEXT_WEIGHT).otherwise(0.0)
-                 - F.when(near.rlike(kind.against), CONTEXT_WEIGHT).otherwise(0.0))
+        score = (F.lit(kind.prior) + F.when(s["named"], CONTEXT_WEIGHT).otherwise(0.0)
+                 - F.when(F.lower(s["before"]).rlike(kind.against), CONTEXT_WEIGHT).otherwise(0.0))
         return F.struct(F.lit(kind.name).alias("kind"), s["start"].alias("start"), s["end"].alias("end"),
                         F.round(F.least(score, F.lit(1.0)), 2).alias("score"))
 
     spans = F.filter(find_spans(text, kind.pattern), lambda s: confirmed(kind.name, s["value"]))
-    spans = F.transform(spans, scored)
+    spans = F.transform(named_in_run(named_in_run(F.transform(spans, placed))), scored)
     return F.filter(spans, lambda s: s["score"] >= MIN_SCORE) if kind in ADDED_KINDS else spans
 
 
