@@ -8,10 +8,10 @@ Shingles have one global order: by hash, very frequent ones last.  Linked
 sets of sizes a and b share at least 3(a + b)/7 shingles, so they must also
 share some of the first quarter of each set in that order, its *prefix*.
 
-1. The order is cut into fragments (vertical partitioning).  Each fragment
-   finds on its own which prefix entries at least two nodes share.
-2. Overlaps are counted per fragment partition and summed per pair.  Pairs
-   whose sum is too small for a link of their sizes are dropped.
+1. Prefix entries are dealt to fragments by their hash.  Each fragment finds
+   on its own which entries at least two nodes share.
+2. The two rounds below count shared prefix entries over all fragments and
+   drop what shares too few for a link of its size.
 3. The first round pairs each node with the one central node it shares most
    with.  What links becomes a component.
 4. The second round is exhaustive but only looks between components: a node is
