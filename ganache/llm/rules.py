@@ -14,6 +14,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ganache.session import materialize
+
 SPACES = r"[ \t-\r]+"
 WINDOW = 5
 
@@ -111,8 +113,13 @@ def ablation(ledger: DataFrame, policy: str) -> DataFrame:
 
 
 def quality_report(docs: DataFrame, policy: str = "v1") -> DataFrame:
-    """Per document: the measurements, the failed bits and the verdicts of the base and chosen policy."""
-    return measure(docs).select(
+    """Per document: the measurements, the failed bits and the verdicts of the base and chosen policy.
+
+    ``ablation`` is the same in every row: what each rule of the policy removes from the whole table.
+    """
+    ledger = materialize(measure(docs))
+    removed = ablation(ledger, policy).agg(F.sort_array(F.collect_list(F.struct("*"))).alias("ablation"))
+    return ledger.crossJoin(F.broadcast(removed)).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         (~passes(F.col("failed"), "base")).alias("base_failed"),
-        (passes(F.col("failed"), "base") & passes(F.col("failed"), policy)).alias("kept"), "failed")
+        (passes(F.col("failed"), "base") & passes(F.col("failed"), policy)).alias("kept"), "failed", "ablation")
