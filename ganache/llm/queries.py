@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ganache.llm import (
     bpe,
+    byte_bpe,
+    filter_audit,
     mixing,
     nearest,
     ngram_join,
@@ -25,6 +27,7 @@ from ganache.llm import (
 from ganache.session import run_dir
 
 WORD_VOCABULARY = "word_bpe_49k.json"
+BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 END_ID = 2
 
 
@@ -33,9 +36,9 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def vocabulary() -> str:
-    """The word vocabulary in the folder that TOKENIZER_DIR names on every machine."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], WORD_VOCABULARY)
+def vocabulary(name: str = WORD_VOCABULARY) -> str:
+    """A vocabulary file in the folder that TOKENIZER_DIR names on every machine."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,3 +91,13 @@ def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
     target = run_dir(spark, "token_files")
     manifest = token_files.write_token_files(table(spark, folder, "documents"), vocabulary(), target, END_ID)
     return token_files.read_token_files(manifest, target)
+
+
+def byte_encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of each document's byte-level token ids and of the bytes decoded from them."""
+    return byte_bpe.encoding_digests(table(spark, folder, "documents"), vocabulary(BYTE_RANKS))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five filters removes in every order, per language."""
+    return filter_audit.audit(table(spark, folder, "documents"), table(spark, folder, "labels"))
