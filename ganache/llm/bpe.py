@@ -7,7 +7,7 @@ changed meanwhile are skipped as stale.  The vocabulary file is a
 ``tokenizers`` JSON file whose model is BPE; the text normaliser and word
 splitter it declares are applied by that library, word by word.
 
-Words repeat, so every worker remembers the ids of words it has seen, in a
+Words repeat, so every task remembers the ids of words it has seen, in a
 memory of bounded size.  Encoding needs no shuffle.
 """
 
@@ -68,6 +68,10 @@ class Codec:
         self.pieces = library.pre_tokenizer.pre_tokenize_str
         # Whether this vocabulary lower-cases words and splits off their punctuation.
         self.simple = [p for p, _ in self.pieces(self.normalize("Word,"))] == ["word", ","]
+        self.forget()
+
+    def forget(self) -> None:
+        """Starts to remember words anew; workers outlive their tasks and would keep the memory."""
         self.of_piece = WordMemory(self.merge)
         self.of_word = WordMemory(self.encode_word)
 
@@ -150,6 +154,7 @@ def encode_documents(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", t
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array(ids, pa.list_(pa.int32())), pa.array(map(own.decode, ids), pa.string())],
                     ["id", "ids", "decoded"])
+        own.forget()
 
     return docs.select(id_col, text_col).mapInArrow(run, f"id {id_type}, ids array<int>, decoded string") \
         .withColumnRenamed("id", id_col)
@@ -174,6 +179,7 @@ def encoding_digests(docs: DataFrame, vocabulary: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array(counts, pa.int64()), pa.array(ids, pa.string()),
                      pa.array(texts, pa.string())], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+        own.forget()
 
     return docs.select("doc_id", "text").mapInArrow(
         run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
