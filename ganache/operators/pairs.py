@@ -1,7 +1,9 @@
 """Item co-occurrence, item similarity and pairwise association rules.
 
-Co-occurrence is a self-join of the distinct (customer, product) pairs on
-the customer with ``item_i < item_j``: every unordered pair is produced once
+For catalogues whose pairs of products fit in a task, each task counts the
+pairs of its own customers as a matrix.  For larger ones, co-occurrence is a
+self-join of the distinct (customer, product) pairs on the customer with
+``item_i < item_j``: every unordered pair is produced once
 per customer, counted with a partial aggregation (the pair space is bounded
 by the catalogue squared, so the map-side combine shrinks the shuffle to at
 most that many rows per task) and mirrored only after counting.
@@ -17,11 +19,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ganache.operators import matrix
 from ganache.operators.profiles import item_counts, user_items
 
 
 def unordered_cooccurrence(ui: DataFrame) -> DataFrame:
     """(item_i < item_j, cooc) from distinct (customer_id, product_id) pairs."""
+    items = matrix.known_items(ui.select("product_id"))
+    if items is not None:
+        return matrix.pair_counts(ui, items)
     a = ui.select("customer_id", F.col("product_id").alias("item_i"))
     b = ui.select("customer_id", F.col("product_id").alias("item_j"))
     return (a.join(b, "customer_id").where(F.col("item_i") < F.col("item_j"))

@@ -1,11 +1,12 @@
 """Neighbourhood recommenders: candidate scoring, top-k, popular fill-up, confidence.
 
-Scoring joins each user's history with an item-to-item edge table
-(similarity or rule lift) on the history item and sums the edge weights per
-(user, candidate).  The user's own history is removed inside the same
-aggregation: history rows enter the union with a marker, and a candidate
-whose group holds a marker is dropped, so no separate anti-join shuffle is
-needed.  Scores are compared by their value rounded to 9 decimals, so the order
+Scoring sums, per user and candidate, the weights (similarity or rule lift) of
+all edges from the user's history.  For catalogues whose pairs of products fit
+in a task this is a matrix product per batch of users.  For larger ones the
+history is joined with the edges on the history item.  The user's own history is
+removed inside the same aggregation: history rows enter the union with a marker,
+and a candidate whose group holds a marker is dropped, so no separate anti-join
+shuffle is needed.  Scores are compared by their value rounded to 9 decimals, so the order
 of floating-point addition (which changes with partitioning) cannot reorder
 items.
 
@@ -21,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ganache.operators import matrix
 from ganache.operators.common import top_k
 
 SCORE_DECIMALS = 9
@@ -42,9 +44,14 @@ def score_candidates(history: DataFrame, edges: DataFrame, weight: str) -> DataF
         "customer_id", "product_id", F.col("raw").alias("score"))
 
 
-def best_candidates(candidates: DataFrame, k: int) -> DataFrame:
-    """Top ``k`` candidates per user by score descending, ties by product id."""
-    return top_k(candidates, "customer_id", F.round("score", SCORE_DECIMALS), "product_id", k)
+def best_candidates(history: DataFrame, edges: DataFrame, weight: str, k: int) -> DataFrame:
+    """(customer_id, rank, product_id, score): top ``k`` candidates per user, ties by product id."""
+    items = matrix.known_items(history.select("product_id"), edges.select("item_i"), edges.select("item_j"))
+    if items is not None:
+        return matrix.best_scores(history, edges, weight, items, k, SCORE_DECIMALS)
+    candidates = score_candidates(history, edges, weight)
+    return top_k(candidates, "customer_id", F.round("score", SCORE_DECIMALS), "product_id", k) \
+        .select("customer_id", F.col("rank").cast("int").alias("rank"), "product_id", "score")
 
 
 def popular_fill(users: DataFrame, chosen: DataFrame | None, excluded: DataFrame | None,
@@ -89,24 +96,20 @@ def popular_fill(users: DataFrame, chosen: DataFrame | None, excluded: DataFrame
             .select("customer_id", (F.col("c") + F.col("j")).cast("int").alias("rank"), "product_id"))
 
 
-def recommend_with_fill(users: DataFrame, history: DataFrame, candidates: DataFrame,
+def recommend_with_fill(users: DataFrame, history: DataFrame, best: DataFrame,
                         popular: DataFrame, k: int, source: str) -> DataFrame:
-    """Best candidates, then popular items not in the history nor chosen, up to ``k`` per user."""
-    chosen = (best_candidates(candidates.join(users, "customer_id", "left_semi"), k)
-              .select("customer_id", "rank", "product_id", "score", F.lit(source).alias("source")))
+    """The ``best`` candidates, then popular items not in the history nor chosen, up to ``k`` per user."""
+    chosen = best.select("customer_id", "rank", "product_id", "score", F.lit(source).alias("source"))
     filled = (popular_fill(users, chosen, history, popular, k)
               .select("customer_id", "rank", "product_id", F.lit(None).cast("double").alias("score"),
                       F.lit("popular").alias("source")))
-    return chosen.select("customer_id", F.col("rank").cast("int").alias("rank"), "product_id", "score",
-                         "source").unionByName(filled)
+    return chosen.unionByName(filled)
 
 
-def recommend_plain_fallback(users: DataFrame, candidates: DataFrame, popular: DataFrame,
+def recommend_plain_fallback(users: DataFrame, best: DataFrame, popular: DataFrame,
                              k: int, source: str) -> DataFrame:
-    """Candidates only (maybe fewer than ``k``); users without any get the first ``k`` popular items."""
-    chosen = (best_candidates(candidates.join(users, "customer_id", "left_semi"), k)
-              .select("customer_id", F.col("rank").cast("int").alias("rank"), "product_id", "score",
-                      F.lit(source).alias("source")))
+    """The ``best`` candidates only; users without any get the first ``k`` popular items."""
+    chosen = best.select("customer_id", "rank", "product_id", "score", F.lit(source).alias("source"))
     without = users.join(chosen.select("customer_id"), "customer_id", "left_anti")
     filled = (popular_fill(without, None, None, popular, k)
               .select("customer_id", "rank", "product_id", F.lit(None).cast("double").alias("score"),

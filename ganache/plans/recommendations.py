@@ -217,20 +217,22 @@ class NeighbourhoodInputs:
             self._rules = materialize(pairs.pair_rules(self.inter))
         return self._rules
 
-    def itemcf_candidates(self) -> DataFrame:
-        return rec.score_candidates(self.history, self.similarity(), "sim")
+    def itemcf_best(self, k: int) -> DataFrame:
+        """Each user's ``k`` best candidates by summed similarity; written, as lists and their fill both read them."""
+        return materialize(rec.best_candidates(self.history, self.similarity(), "sim", k))
 
-    def rule_candidates(self) -> DataFrame:
-        return rec.score_candidates(self.history, self.rules(), "lift")
+    def rules_best(self, k: int) -> DataFrame:
+        """Each user's ``k`` best candidates by summed lift."""
+        return materialize(rec.best_candidates(self.history, self.rules(), "lift", k))
 
 
 def itemcf_recommendations(inputs: NeighbourhoodInputs, k: int = K) -> DataFrame:
-    return rec.recommend_with_fill(inputs.users, inputs.history, inputs.itemcf_candidates(),
+    return rec.recommend_with_fill(inputs.users, inputs.history, inputs.itemcf_best(k),
                                    inputs.popular, k, "itemcf")
 
 
 def rules_recommendations(inputs: NeighbourhoodInputs, k: int = K) -> DataFrame:
-    return rec.recommend_with_fill(inputs.users, inputs.history, inputs.rule_candidates(),
+    return rec.recommend_with_fill(inputs.users, inputs.history, inputs.rules_best(k),
                                    inputs.popular, k, "mba")
 
 
@@ -275,7 +277,7 @@ RULES_RECOMMEND_SQL = _recommend_sql("SELECT item_i, item_j, lift AS w FROM rule
 
 def rules_recommend_plain_fallback(spark: SparkSession, folder: str) -> DataFrame:
     inputs = NeighbourhoodInputs(spark, folder)
-    return rec.recommend_plain_fallback(inputs.users, inputs.rule_candidates(), inputs.popular, K, "mba")
+    return rec.recommend_plain_fallback(inputs.users, inputs.rules_best(K), inputs.popular, K, "mba")
 
 
 RULES_RECOMMEND_PLAIN_FALLBACK_SQL = _TRAIN_CTE + _PAIRS_CTE + _POPULAR_CTE + """,

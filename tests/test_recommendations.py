@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from ganache.operators import matrix
 from ganache.plans import recommendations as r
 from tests.oracle import assert_same
 
@@ -39,3 +40,10 @@ def test_matches_sql(spark, sf001, job, sql):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql_on_odd_rows(spark, odd, job, sql):
     assert assert_same(job(spark, odd), odd, sql) > 0
+
+
+@pytest.mark.parametrize("job,sql", [(r.item_similarity, r.ITEM_SIMILARITY_SQL), (r.itemcf_recommend, r.ITEMCF_RECOMMEND_SQL)],
+                         ids=["item_similarity", "itemcf_recommend"])
+def test_large_catalogues_give_the_same(spark, sf001, monkeypatch, job, sql):
+    monkeypatch.setattr(matrix, "MAX_ITEMS", 10)
+    assert assert_same(job(spark, sf001), sf001, sql) > 0
