@@ -174,6 +174,11 @@ def gbdt_leafwise_ranker(spark: SparkSession, folder: str) -> DataFrame:
     return _scored_training(spark, folder, LEAF31)
 
 
+def ranker_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each of the eighteen features contributes to the depth-6 categorical model."""
+    return rankers.feature_importance(RankerInputs(spark, folder).model(DEPTH6))
+
+
 def ranked(scored: DataFrame, k: int = K) -> DataFrame:
     """Top ``k`` products per customer by probability, ties by product id."""
     return (top_k(scored, "customer_id", F.col("probability"), "product_id", k)

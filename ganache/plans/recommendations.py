@@ -12,13 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ganache.functions.codes import DEFAULT_AGE
-from ganache.operators import metrics, pairs, profiles
+from ganache.operators import fallback, metrics, pairs, profiles
 from ganache.operators import recommend as rec
-from ganache.session import materialize
+from ganache.session import materialize, run_dir, stored
 from ganache.sources.tables import Tables, test_rows, train_rows
 
 K = 5
 POPULAR_N = 50
+# The most products that a request may ask for.
+FALLBACK_ITEMS = 10
 # Display confidence: item-based 0.5 + 0.45 * score / best, 0.15 for popular fill;
 # rule-based 0.5 + 0.48 * lift / best, 0.12 for popular fill.
 ITEMCF_SLOPE, ITEMCF_FILL = 0.45, 0.15
@@ -430,3 +432,27 @@ SELECT d.customer_id, 'itemcf' AS model,
 FROM d LEFT JOIN c USING (customer_id)
 GROUP BY d.customer_id, c.age, c.gender, c.loyalty_member
 """
+
+
+def store_popular_fallback(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Best sellers per store for guests without history, written for the request service and returned."""
+    t = Tables(spark, folder)
+    return stored(fallback.store_lists(t.train(), t.stores(), FALLBACK_ITEMS), out or run_dir(spark, "store_popular_fallback"))
+
+
+STORE_POPULAR_FALLBACK_SQL = f"""
+WITH s AS (SELECT DISTINCT * FROM purchases WHERE order_date < DATE '2024-11-01'),
+lists AS (SELECT store_id, country FROM stores UNION ALL SELECT NULL, NULL),
+n AS (SELECT 0 AS step, 'store' AS source, l.store_id, s.product_id, count(*) AS n
+      FROM lists l JOIN s USING (store_id) GROUP BY 3, 4
+      UNION ALL
+      SELECT 1, 'country', l.store_id, s.product_id, count(*)
+      FROM lists l JOIN stores t USING (country) JOIN s ON s.store_id = t.store_id GROUP BY 3, 4
+      UNION ALL
+      SELECT 2, 'all', l.store_id, a.product_id, a.n
+      FROM lists l, (SELECT product_id, count(*) AS n FROM s GROUP BY 1) a),
+f AS (SELECT * FROM n QUALIFY row_number() OVER (PARTITION BY store_id, product_id ORDER BY step) = 1)
+SELECT store_id, CAST(row_number() OVER (PARTITION BY store_id ORDER BY step, n DESC, product_id) AS INTEGER) AS rank,
+       product_id, source, CAST(n AS BIGINT) AS sales_rows
+FROM f QUALIFY rank <= {FALLBACK_ITEMS}
+"""

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from ganache.operators import eda
 from ganache.session import run_dir
-from ganache.sources.tables import Tables, with_split
+from ganache.sources.csv_files import sales_export
+from ganache.sources.tables import Tables, clean_sales, with_split
 
 
 def _publish(df: DataFrame, path: str, sort_col: str | None = None) -> DataFrame:
@@ -37,6 +38,11 @@ def load_sales(spark: SparkSession, folder: str, out: str | None = None) -> Data
 LOAD_SALES_SQL = "SELECT DISTINCT * FROM purchases"
 
 
+def import_sales(spark: SparkSession, export: str, out: str | None = None) -> DataFrame:
+    """Publish the same clean sales table from the CSV export in the folder ``export``."""
+    return _publish(clean_sales(sales_export(spark, export)), out or run_dir(spark, "sales"), "order_date")
+
+
 def load_products(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     products = Tables(spark, folder).products()
     return _publish(products, out or run_dir(spark, "products"))
@@ -87,18 +93,19 @@ FROM purchases
 
 
 def calendar_dimension(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per day of the sales period with its year, month, ISO week and weekday (Monday 0)."""
+    """One row per day of the sales period with its calendar parts, ISO week and weekday (Monday 0)."""
     period = Tables(spark, folder).raw("purchases").agg(F.min("order_date").alias("a"), F.max("order_date").alias("b"))
     days = period.where("a IS NOT NULL").select(F.explode(F.sequence("a", "b")).alias("date"))
-    return days.select("date", F.year("date").alias("year"), F.month("date").alias("month"),
-                       F.weekofyear("date").alias("iso_week"), F.weekday("date").alias("weekday"))
+    return days.select("date", F.year("date").alias("year"), F.month("date").alias("month"), F.day("date").alias("day"),
+                       F.weekofyear("date").alias("week"), F.weekday("date").alias("day_of_week"))
 
 
 CALENDAR_DIMENSION_SQL = """
 WITH d AS (SELECT CAST(unnest(generate_series(min(order_date), max(order_date), INTERVAL 1 DAY)) AS DATE) AS date
            FROM purchases)
 SELECT date, CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month,
-       CAST(weekofyear(date) AS INTEGER) AS iso_week, CAST(isodow(date) - 1 AS INTEGER) AS weekday FROM d
+       CAST(day(date) AS INTEGER) AS day, CAST(weekofyear(date) AS INTEGER) AS week,
+       CAST(isodow(date) - 1 AS INTEGER) AS day_of_week FROM d
 """
 
 

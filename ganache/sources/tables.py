@@ -31,11 +31,6 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return df.select(*[f.name for f in expected.fields])
 
 
-def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Sales lines from CSV files with a header line, gzip-compressed or not, columns in the order of the table."""
-    return spark.read.schema(SCHEMAS["purchases"]).option("header", True).option("enforceSchema", False).csv(path)
-
-
 class Tables:
     """The raw tables of one data set folder, read lazily."""
 
