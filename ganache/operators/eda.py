@@ -9,7 +9,7 @@ already aggregated rows, never over sales rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ganache.functions.codes import COCOA_BANDS, cocoa_band, money_sum, segment_key
@@ -44,6 +44,25 @@ def enrich_sales(sales: DataFrame, products: DataFrame, stores: DataFrame,
     )
 
 
+def by_attributes(enriched: DataFrame) -> DataFrame:
+    """The enriched sales added up over every combination of attributes that a breakdown groups by.
+
+    The table is bounded by the catalogue and the kinds of stores and
+    customers.  All breakdowns below give the same from it as from the sales
+    lines, so a report with all of them reads the lines once.
+    """
+    keys = ["product_name", "brand", "category", "cocoa_percent", "store_type", "gender", "loyalty_member"]
+    return enriched.groupBy(*keys).agg(
+        *[F.sum(F.col(c).cast("decimal(20,2)")).alias(c) for c in ("revenue", "profit")],
+        F.sum(F.col("quantity").cast("long")).alias("quantity"), F.count(F.lit(1)).alias("sales_rows"))
+
+
+def sales_rows(table: DataFrame) -> Column:
+    """The number of sales lines behind the rows of a sales table or of ``by_attributes``."""
+    lines = F.sum("sales_rows") if "sales_rows" in table.columns else F.count(F.lit(1))
+    return lines.alias("sales_rows")
+
+
 def sales_totals(sales: DataFrame) -> DataFrame:
     agg = sales.agg(
         F.count(F.lit(1)).alias("sales_rows"),
@@ -102,7 +121,7 @@ def brand_performance(enriched: DataFrame) -> DataFrame:
         money_sum("revenue").alias("revenue"),
         money_sum("profit").alias("profit"),
         F.sum(F.col("quantity").cast("long")).alias("quantity"),
-        F.count(F.lit(1)).alias("sales_rows"))
+        sales_rows(enriched))
 
 
 def repeat_purchase_behaviour(sales: DataFrame) -> DataFrame:
@@ -122,13 +141,13 @@ def store_type_performance(enriched: DataFrame) -> DataFrame:
     return enriched.groupBy("store_type").agg(
         money_sum("revenue").alias("revenue"),
         money_sum("profit").alias("profit"),
-        F.count(F.lit(1)).alias("sales_rows"))
+        sales_rows(enriched))
 
 
 def segment_performance(enriched: DataFrame) -> DataFrame:
     seg = enriched.withColumn("segment", segment_key(F.col("gender"), F.col("loyalty_member")))
     g = seg.groupBy("segment").agg(money_sum("revenue").alias("revenue"),
-                                   F.count(F.lit(1)).alias("sales_rows"))
+                                   sales_rows(enriched))
     return g.withColumn("avg_ticket", F.col("revenue") / F.col("sales_rows"))
 
 

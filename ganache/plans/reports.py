@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ganache.operators import eda
-from ganache.session import run_dir
+from ganache.session import materialize, run_dir
 from ganache.sources.csv_files import sales_export
 from ganache.sources.tables import Tables, clean_sales, with_split
 
@@ -309,15 +309,13 @@ def approx_monthly_active_customers(spark: SparkSession, folder: str) -> DataFra
 def sales_eda_report(spark: SparkSession, folder: str) -> DataFrame:
     """The whole descriptive report as one long table (section, key, metric, value).
 
-    The enriched sales lines are checkpointed once and every breakdown reads
-    that table, so the de-duplication and the three dimension joins run a
-    single time for the whole report.
+    The clean sales lines are checkpointed once.  They are joined with the
+    dimensions and added up by their attributes in one pass, and every
+    breakdown reads that small table.
     """
-    from ganache.session import materialize
-
     t = Tables(spark, folder)
     sales = materialize(t.sales())
-    enriched = materialize(eda.enrich_sales(sales, t.products(), t.stores(), t.customers()))
+    enriched = materialize(eda.by_attributes(eda.enrich_sales(sales, t.products(), t.stores(), t.customers())))
     sections = {
         "totals": (eda.sales_totals(sales), None),
         "cardinalities": (eda.dimension_cardinalities(t.raw("purchases"), t.raw("products"),

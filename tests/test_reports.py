@@ -54,9 +54,21 @@ def r_approx(spark, folder):
     return r.approx_monthly_active_customers(spark, folder).collect()
 
 
-def test_eda_report_has_every_section(spark, sf001):
-    rows = r.sales_eda_report(spark, sf001).collect()
-    sections = {x["section"] for x in rows}
-    assert sections == {"totals", "cardinalities", "sparsity", "repeat_behaviour", "top_products",
-                        "category_share", "brand_performance", "store_type_performance",
-                        "segment_performance", "cocoa_bands"}
+SECTIONS = {
+    "totals": (r.sales_totals, None), "cardinalities": (r.dimension_cardinalities, None),
+    "sparsity": (r.interaction_sparsity, None), "repeat_behaviour": (r.repeat_purchase_behaviour, None),
+    "top_products": (r.top_products_by_revenue, "product_name"), "category_share": (r.category_revenue_share, "category"),
+    "brand_performance": (r.brand_performance, "brand"), "store_type_performance": (r.store_type_performance, "store_type"),
+    "segment_performance": (r.segment_performance, "segment"), "cocoa_bands": (r.cocoa_band_revenue, "band"),
+}
+
+
+def test_eda_report_holds_the_values_of_every_section(spark, sf001):
+    found = {(x["section"], x["key"], x["metric"]): x["value"] for x in r.sales_eda_report(spark, sf001).collect()}
+    expected = {}
+    for section, (job, key) in SECTIONS.items():
+        for row in job(spark, sf001).collect():
+            for metric, value in row.asDict().items():
+                if metric != key:
+                    expected[(section, row[key] if key else None, metric)] = float(value)
+    assert found == pytest.approx(expected, rel=1e-12)
