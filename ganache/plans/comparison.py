@@ -1,12 +1,10 @@
-"""Fit every recommender, compare them offline and publish them for the request service.
+"""Fit every recommender and compare them offline.
 
 All six recommenders are fitted on the training period.  The comparison
 asks each for five items per sampled evaluation user (the same seeded users
 for every model) and reports precision, recall, F1 and hit rate at 5 with
-the wall-clock fit time; publishing writes the fitted tables, the
-recommendation tables and the lookup dimensions below the shared work
-folder.  Fit times are measured on the driver around the Spark actions that
-do the fitting.
+the wall-clock fit time.  Fit times are measured on the driver around the
+Spark actions that do the fitting.
 """
 
 from __future__ import annotations
@@ -16,8 +14,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ganache.operators import metrics, requests
-from ganache.operators import recommend as rec
+from ganache.operators import metrics
 from ganache.plans import neural as nn
 from ganache.plans import rankers as rk
 from ganache.plans import recommendations as recs
@@ -27,8 +24,6 @@ from ganache.sources.tables import Tables, clean_sales, test_rows
 
 # Names under which the request service asks for each recommender.
 MODELS = ("itemcf", "mba", "xgboost", "lightgbm", "neural", "hybrid")
-# Most items that a request may ask for.
-PUBLISHED_ITEMS = 10
 
 
 def _timed(fn):
@@ -42,21 +37,19 @@ class FittedRecommenders:
 
     ``users`` (default: every test customer) get up to ``k`` items from each
     model.  Inputs that several models share are built before the clock
-    starts.  With ``refit`` every model is fitted anew.
+    starts, and every model is fitted anew.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, users: DataFrame | None = None, k: int = rk.K,
-                 refit: bool = True):
+    def __init__(self, spark: SparkSession, folder: str, users: DataFrame | None = None, k: int = rk.K):
         self.neighbourhood = nb = recs.NeighbourhoodInputs(spark, folder, users)
-        ranker, neural = rk.RankerInputs(spark, folder), nn.NeuralInputs(spark, folder, refit)
-        if refit:
-            ranker.training_features()
-            neural.index()
+        ranker, neural = rk.RankerInputs(spark, folder), nn.NeuralInputs(spark, folder, refit=True)
+        ranker.training_features()
+        neural.index()
         self.fit_seconds = fit = {}
         _, fit["itemcf"] = _timed(nb.similarity)
         _, fit["mba"] = _timed(nb.rules)
-        _, fit["xgboost"] = _timed(lambda: ranker.model(rk.DEPTH6, refit))
-        _, fit["lightgbm"] = _timed(lambda: ranker.model(rk.LEAF31, refit))
+        _, fit["xgboost"] = _timed(lambda: ranker.model(rk.DEPTH6, refit=True))
+        _, fit["lightgbm"] = _timed(lambda: ranker.model(rk.LEAF31, refit=True))
         _, fit["neural"] = _timed(neural.perceptron)
         fit["hybrid"] = fit["itemcf"] + fit["lightgbm"]
         # Each model was saved when it was fitted; scoring loads it from there.
@@ -98,55 +91,6 @@ def offline_model_comparison(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def known_customers(spark: SparkSession, folder: str) -> DataFrame:
-    """Every customer with a train row: all who can be recommended more than popular items."""
-    return Tables(spark, folder).train().select("customer_id").where("customer_id IS NOT NULL").distinct()
-
-
-def answer_lists(fitted: FittedRecommenders) -> DataFrame:
-    """(user_id, model_used, items): the list each model serves to each known customer.
-
-    The rows without a user id hold the popular items that everyone else gets.
-    """
-    products = fitted.neighbourhood.tables.products()
-    fill = {name: recs.RULES_FILL if name == "mba" else recs.ITEMCF_FILL for name in MODELS}
-    lists = None
-    for name, table in fitted.tables.items():
-        if name == "itemcf":
-            rows = rec.calibrate(table, name, recs.ITEMCF_SLOPE, recs.ITEMCF_FILL)
-        elif name == "mba":
-            rows = rec.calibrate(table, name, recs.RULES_SLOPE, recs.RULES_FILL)
-        else:
-            rows = table.withColumn("confidence", F.round("probability", 4))
-        popular = fitted.neighbourhood.popular.where(F.col("rank") <= PUBLISHED_ITEMS).select(
-            F.lit(None).cast("string").alias("customer_id"), "rank", "product_id", F.lit(fill[name]).alias("confidence"))
-        own = requests.item_lists(rows.select(*popular.columns).unionByName(popular), products).select(
-            F.col("customer_id").alias("user_id"), F.lit(name).alias("model_used"), "items")
-        lists = own if lists is None else lists.unionByName(own)
-    return lists
-
-
-def train_and_publish_models(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit all recommenders and publish their tables, models and the lookups; one row per artefact.
-
-    Every known customer gets ten items from each model, the most that a
-    request may ask for.
-    """
-    out = run_dir(spark, "published")
-    fitted = FittedRecommenders(spark, folder, materialize(known_customers(spark, folder)), PUBLISHED_ITEMS)
-    nb = fitted.neighbourhood
-    artefacts = {"popular_items": nb.popular, "item_similarity": nb.similarity(), "pair_rules": nb.rules()}
-    artefacts.update({f"recommendations_{name}": df for name, df in fitted.tables.items()})
-    written = []
-    for name, df in artefacts.items():
-        path = f"{out}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        written.append((name, path))
-    written.extend(training.publish_lookups(spark, folder, out).items())
-    rows = [(name, path, spark.read.parquet(path).count()) for name, path in written]
-    return spark.createDataFrame(rows, "artefact string, path string, rows long")
-
-
 def fit_and_scoring_throughput(spark: SparkSession, folder: str) -> DataFrame:
     """Per model on the comparison users: fit seconds, scoring seconds and users scored per second.
 

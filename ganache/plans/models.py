@@ -24,15 +24,21 @@ def artefact_dir(t: Tables) -> str:
     return f"{work_dir(t.spark)}/ganache/models/{seen['files']}_{seen['sum']}"
 
 
+def saved_path(t: Tables, path: str) -> str | None:
+    """The folder of the last complete fit of the model registered at ``path``, if there is one."""
+    known = stored_earlier(t.spark, path)
+    row = None if known is None else known.first()
+    return row and row["model"]
+
+
 def saved_or_fitted(t: Tables, path: str, load: Callable, fit: Callable, refit: bool = False):
     """The model saved under ``path``, else (or if ``refit``) the result of ``fit``, saved for later jobs.
 
     Each fit is saved to a folder of its own; the table at ``path`` names the
     last complete one.
     """
-    known = None if refit else stored_earlier(t.spark, path)
-    if known is not None and (row := known.first()):
-        return load(row["model"])
+    if not refit and (saved := saved_path(t, path)):
+        return load(saved)
     model, target = fit(), f"{path}_{uuid.uuid4().hex}"
     model.write().save(target)
     t.spark.createDataFrame([(target,)], "model string").write.mode("overwrite").parquet(path)

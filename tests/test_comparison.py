@@ -1,4 +1,4 @@
-"""Offline comparison of all recommenders and publishing of their artefacts."""
+"""Offline comparison of all recommenders."""
 
 from __future__ import annotations
 
@@ -18,15 +18,6 @@ def test_comparison_has_one_row_per_model_with_bounded_metrics(spark, sf001):
         assert r.fit_seconds >= 0.0
 
 
-def test_publish_writes_every_artefact(spark, sf001):
-    rows = {r.artefact: r.rows for r in c.train_and_publish_models(spark, sf001).collect()}
-    for name in c.MODELS:
-        assert rows[f"recommendations_{name}"] > 0
-    for name in ("popular_items", "item_similarity", "pair_rules", "store_lookup", "product_lookup",
-                 "demo_customers"):
-        assert rows[name] > 0
-
-
 def test_throughput_reports_every_model(spark, sf001):
     rows = c.fit_and_scoring_throughput(spark, sf001).collect()
     assert sorted(r.model for r in rows) == sorted(c.MODELS)

@@ -86,3 +86,18 @@ def test_rankers_learn(fitted):
     h = fitted["holdout"]
     assert h.negatives == 4 * h.positives and h.test_rows == 5 * h.positives
     assert 0.5 < h.auc <= 1.0
+
+
+def test_feature_importance_ranks_all_features(spark, sf001):
+    rows = rk.ranker_feature_importance(spark, sf001).orderBy("rank").collect()
+    assert [r["rank"] for r in rows] == list(range(1, 19)) and {r["feature"] for r in rows} == set(FEATURES)
+    shares = {r["feature"]: r["importance"] for r in rows}
+    assert sum(shares.values()) == pytest.approx(1.0) and min(shares.values()) >= 0.0
+    assert shares["user_item_purchase_count"] > 0.0
+    assert [r["importance"] for r in rows] == sorted(shares.values(), reverse=True)
+
+
+def test_leaf_sized_trees_tell_purchases_from_others(spark, sf001):
+    scored = rk.gbdt_leafwise_ranker(spark, sf001)
+    mean = {r["label"]: r["p"] for r in scored.groupBy("label").agg(F.avg("probability").alias("p")).collect()}
+    assert 0.0 <= mean[0] < mean[1] <= 1.0
