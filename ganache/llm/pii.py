@@ -17,14 +17,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ganache.llm.spans import CONTEXT_CHARS, find_spans, in_order, span_text
+from ganache.llm.spans import CONTEXT_CHARS, find_spans, in_order, let, running, span_text
 
 MIN_SCORE = 0.5
 CONTEXT_WEIGHT = 0.3
 
-RUN = """struct<start:int,end:int,named:boolean,found:array<struct<
-    start:int,end:int,before:string,named:boolean>>>"""
-
 # Characters of an iban by country, and the countries whose numbers have only digits after the code.
 IBAN_COUNTRIES = {
     15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
@@ -111,20 +108,27 @@ def confirmed(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
-def named_in_run(spans: Column) -> Column:
-    """The spans in reverse order, ``named`` also where the one before is named and close by.
+def named_in_runs(spans: Column) -> Column:
+    """The spans, ``named`` also where another span of the same run is.
 
-    Applied twice, it lets a whole list share the word at its start or end.
+    Spans with at most ``CONTEXT_CHARS`` characters between them form a run, so
+    a whole list shares the word at its start or end.
     """
-    def step(acc: Column, s: Column) -> Column:
-        gap = F.greatest(s["start"] - acc["end"], acc["start"] - s["end"])
-        named = (s["named"] | (acc["named"] & (gap <= CONTEXT_CHARS))).alias("named")
-        span = F.struct(s["start"].alias("start"), s["end"].alias("end"), s["before"].alias("before"), named)
-        return F.struct(s["start"].alias("start"), s["end"].alias("end"), named,
-                        F.concat(F.array(span), acc["found"]).alias("found"))
+    def either(earlier: Column, own: Column) -> Column:
+        return F.struct((earlier["apart"] | own["apart"]).alias("apart"),
+                        (own["named"] | (~own["apart"] & earlier["named"])).alias("named"))
+
+    def shared(spans: Column) -> Column:
+        def apart(a: Column, b: Column) -> Column:
+            return F.coalesce(b["start"] - a["end"] > CONTEXT_CHARS, F.lit(True)).alias("apart")
+
+        before = running(F.transform(spans, lambda s, i: F.struct(apart(F.get(spans, i - 1), s), s["named"].alias("named"))), either)
+        after = F.reverse(running(F.reverse(F.transform(
+            spans, lambda s, i: F.struct(apart(s, F.get(spans, i + 1)), s["named"].alias("named")))), either))
+        return let(F.struct(before.alias("before"), after.alias("after")), lambda found: F.transform(
+            spans, lambda s, i: s.withField("named", F.get(found["before"], i)["named"] | F.get(found["after"], i)["named"])))
 
-    none = F.from_json(F.lit('{"start":0,"end":0,"named":false,"found":[]}'), RUN)
-    return F.aggregate(spans, none, step, lambda acc: acc["found"])
+    return let(spans, shared)
 
 
 def kind_entities(text: Column, kind: Kind) -> Column:
@@ -141,7 +145,7 @@ def kind_entities(text: Column, kind: Kind) -> Column:
                         F.round(F.least(score, F.lit(1.0)), 2).alias("score"))
 
     spans = F.filter(find_spans(text, kind.pattern), lambda s: confirmed(kind.name, s["value"]))
-    spans = F.transform(named_in_run(named_in_run(F.transform(spans, placed))), scored)
+    spans = F.transform(named_in_runs(F.transform(spans, placed)), scored)
     return F.filter(spans, lambda s: s["score"] >= MIN_SCORE) if kind in ADDED_KINDS else spans
 
 

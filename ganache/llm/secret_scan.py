@@ -1,9 +1,10 @@
 """Credentials in texts, judged by who else wrote them down.
 
-Patterns propose candidates.  A credential that only few owners and
-repositories hold looks live; one that many wrote into texts of their own is
-an example.  So candidates are counted over the whole corpus: distinct owners
-and distinct repositories per hash of the secret value.
+Patterns propose candidates.  Ordinary words and names of variables after
+"secret:" or "token =" are no credentials.  Of the others, one that only few
+owners and repositories hold looks live; one that many wrote into texts of
+their own is an example.  So candidates are counted over the whole corpus:
+distinct owners and distinct repositories per hash of the secret value.
 
 A leaked key does not become harmless when the text around it is copied.
 Places with the same surroundings therefore count once, for the first owner
@@ -12,8 +13,10 @@ and repository that have them.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from ganache.llm.spans import CONTEXT_CHARS, find_spans, in_order, span_text
 from ganache.session import materialize
@@ -38,6 +41,16 @@ ADDED_KINDS = {
     "url": (r"://[^\s/:@]{1,64}+:([^\s/:@]{8,128})@", 1, 8),
 }
 KINDS = BASE_KINDS | ADDED_KINDS
+# Characters of a span that follow its secret.
+AFTER_SECRET = {"url": 1}
+# Several names with dots between them, as programs write them.
+NAME_PATH = r"^[A-Za-z_][A-Za-z0-9_]*(\.[A-Za-z_][A-Za-z0-9_]*)+$"
+
+
+def credential_like(kind: Column, secret: Column) -> Column:
+    """Whether a value may be a credential: of a known format, or with letters and digits and not a path of names."""
+    return kind.isin("access", "github", "slack") | (
+        secret.rlike("[0-9]") & secret.rlike("[A-Za-z]") & ~secret.rlike(NAME_PATH))
 
 
 def surroundings(span: Column) -> Column:
@@ -83,7 +96,9 @@ def ownership(found: DataFrame) -> DataFrame:
 
 
 def judged(docs: DataFrame, keep: list[Column], owner: Column, repository: Column, text: Column) -> DataFrame:
-    """Every row of ``docs`` as ``keep`` columns with ``spans``: (kind, start, end, secret, around, live).
+    """Every row of ``docs`` as ``keep`` columns with ``spans``: (kind, start, end, secret, around, verdict).
+
+    The verdict is ``live``, ``copied`` or, for what is no credential, ``word``.
 
     A null text has no spans.  A null owner counts as one more owner.
     """
@@ -93,8 +108,10 @@ def judged(docs: DataFrame, keep: list[Column], owner: Column, repository: Colum
     each = rows.select("_row", F.col("_owner").alias("owner"), F.col("_repository").alias("repository"),
                        F.explode("_found").alias("span")) \
         .withColumns({"key": F.sha2("span.secret", 256), "around": F.col("span.around")})
+    verdict = F.when(~credential_like(F.col("span.kind"), F.col("span.secret")), "word") \
+        .when(F.col("live"), "live").otherwise("copied")
     spans = each.join(ownership(each), "key").groupBy("_row").agg(
-        F.collect_list(F.struct("span.*", "live")).alias("spans"))
+        F.collect_list(F.struct("span.*", verdict.alias("verdict"))).alias("spans"))
     found = rows.join(spans, "_row", "left").drop("_row", "_owner", "_repository", "_found")
     none = F.array().cast(spans.schema["spans"].dataType)
     return found.withColumn("spans", in_order(F.coalesce("spans", none), list(KINDS)))
@@ -103,7 +120,7 @@ def judged(docs: DataFrame, keep: list[Column], owner: Column, repository: Colum
 def secret_report(docs: DataFrame) -> DataFrame:
     """Per document: base matches per kind with a digest, all spans as text, live and copied secrets.
 
-    ``verdicts`` says ``live`` or ``copied`` for each of ``spans``, in the same order.
+    ``verdicts`` says ``live``, ``copied`` or ``word`` for each of ``spans``, in the same order.
     Documents are taken as repositories and their sources as owners.
     """
     found = judged(docs, [F.col("doc_id")], F.col("source"), F.col("doc_id"), F.col("text"))
@@ -112,27 +129,47 @@ def secret_report(docs: DataFrame) -> DataFrame:
     return found.select(
         "doc_id", *[(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in BASE_KINDS],
         F.sha2(span_text(base), 256).alias("base_sha256"), span_text(F.col("spans")).alias("spans"),
-        F.array_join(F.transform("spans", lambda s: F.when(s["live"], "live").otherwise("copied")), ",").alias("verdicts"),
-        F.size(F.filter("spans", lambda s: s["live"])).cast("long").alias("n_live"),
-        F.size(F.filter("spans", lambda s: ~s["live"])).cast("long").alias("n_copied"))
+        F.array_join(F.transform("spans", lambda s: s["verdict"]), ",").alias("verdicts"),
+        *[F.size(F.filter("spans", lambda s: s["verdict"] == verdict)).cast("long").alias(f"n_{verdict}")
+          for verdict in ("live", "copied")])
+
+
+@F.arrow_udf(StringType())
+def with_placeholders(texts: pa.Array, places: pa.Array) -> pa.Array:
+    """Texts with a placeholder for each stretch of characters (start, end); stretches may overlap."""
+    changed = []
+    for text, stretches in zip(texts.to_pylist(), places.to_pylist()):
+        if text is None or stretches is None:
+            changed.append(None)
+            continue
+        parts, done = [], 0
+        for start, end in sorted((place["start"], place["end"]) for place in stretches):
+            if start >= done:
+                parts += [text[done:start], PLACEHOLDER]
+            done = max(done, end)
+        changed.append("".join([*parts, text[done:]]))
+    return pa.array(changed, pa.string())
 
 
 def without_live_secrets(docs: DataFrame) -> DataFrame:
-    """``docs`` (doc_id, text, source and more) with live secrets replaced in the text; all rows stay.
+    """``docs`` (doc_id, text, source and more) with live secrets replaced where they were found; all rows stay.
 
-    ``n_chars`` follows the new text if there is such a column.
+    ``n_chars`` follows the new text if there is such a column.  Only texts
+    with a live secret go through Python.
     """
     key = F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("text"))
+    after = F.create_map(*[F.lit(x) for pair in AFTER_SECRET.items() for x in pair])
+
+    def place(span: Column) -> Column:
+        end = span["end"] - F.coalesce(F.try_element_at(after, span["kind"]), F.lit(0))
+        return F.struct((end - F.length(span["secret"])).alias("start"), end.alias("end"))
+
     live = judged(docs, [key.alias("_key")], F.col("source"), F.col("doc_id"), F.col("text")) \
-        .select("_key", F.array_distinct(F.transform(
-            F.filter("spans", lambda s: s["live"]), lambda s: s["secret"])).alias("_secrets")) \
-        .where(F.size("_secrets") > 0).dropDuplicates(["_key"])
-    packed = docs.select(F.struct("*").alias("_doc"), key.alias("_key"))
-    longest_first = F.transform(F.reverse(F.sort_array(F.transform(
-        "_secrets", lambda s: F.struct(F.length(s).alias("n"), s.alias("s"))))), lambda s: s["s"])
-    text = F.aggregate(longest_first, F.col("_doc.text"), lambda t, s: F.replace(t, s, F.lit(PLACEHOLDER)))
-    cleaned = packed.join(live, "_key", "left") \
-        .withColumn("_text", F.coalesce(text, F.col("_doc.text")))
+        .select("_key", F.transform(F.filter("spans", lambda s: s["verdict"] == "live"), place).alias("_places")) \
+        .where(F.size("_places") > 0).dropDuplicates(["_key"])
+    packed = docs.select(F.struct("*").alias("_doc"), key.alias("_key")).join(live, "_key", "left")
+    text = F.when(F.col("_places").isNotNull(), F.col("_doc.text"))
+    cleaned = packed.withColumn("_text", F.coalesce(with_placeholders(text, F.col("_places")), F.col("_doc.text")))
     changed = {"text": F.col("_text"), "n_chars": F.length("_text").cast("long")}
     return cleaned.select(*[F.coalesce(changed[c], F.col("_doc")[c]).alias(c) if c in changed else
                             F.col("_doc")[c].alias(c) for c in docs.columns])

@@ -5,19 +5,23 @@ between them; both walk the text leftmost first without overlaps, so the
 running length of pieces and matches is the position of every match.
 Patterns must not match the empty string.  Repeated groups should be
 possessive, so that a long run of digits cannot exhaust the matcher's stack.
+
+Running values are found by doubling: each step combines every element with the
+one 1, 2, 4, ... places before it.  A text with very many matches so costs
+little more per match than one with a few.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters kept from each side of a match, for rules that look at nearby words.
 CONTEXT_CHARS = 40
 
-PIECES = "struct<next:string,found:array<struct<value:string,piece:string,right:string>>>"
-FOUND = """struct<at:int,last:string,found:array<struct<
-    start:int,end:int,value:string,before:string,left:string,right:string>>>"""
+SPAN = "struct<start:int,end:int,value:string,before:string,left:string,right:string>"
 
 
 def head(text: Column) -> Column:
@@ -30,6 +34,24 @@ def tail(text: Column) -> Column:
     return F.substring(text, -CONTEXT_CHARS, CONTEXT_CHARS)
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often ``body`` uses it."""
+    return F.get(F.transform(F.array(value), body), 0)
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """For each element of an array, all elements up to it combined.
+
+    ``combine(earlier, own)`` must be associative.
+    """
+    def all_steps(values: Column) -> Column:
+        shifts = F.filter(F.array(*[F.lit(1 << k) for k in range(31)]), lambda shift: shift < F.size(values))
+        return F.aggregate(shifts, values, lambda found, shift: F.transform(found, lambda own, i: F.when(
+            i >= shift, combine(F.get(found, i - shift), own)).otherwise(own)))
+
+    return let(values, all_steps)
+
+
 def find_spans(text: Column, pattern: str) -> Column:
     """Array of (start, end, value, before, left, right) of every match, in text order.
 
@@ -38,30 +60,29 @@ def find_spans(text: Column, pattern: str) -> Column:
     matches included; ``before`` is the part of ``left`` after the previous
     match.  A text without a match gives an empty array.
     """
+    # The piece after the last match comes without a value.
     pairs = F.zip_with(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1),
-                       lambda v, p: F.struct(v.alias("value"), p.alias("piece")))
-    end_of_text = F.from_json(F.lit('{"next":"","found":[]}'), PIECES)
-    none = F.from_json(F.lit('{"at":0,"last":"","found":[]}'), FOUND)
-
-    def add_right(acc: Column, pair: Column) -> Column:
-        # The piece after the last match comes without a value.
-        span = F.struct(pair["value"].alias("value"), pair["piece"].alias("piece"), acc["next"].alias("right"))
-        following = F.concat(head(pair["piece"]), F.coalesce(head(pair["value"]), F.lit("")), acc["next"])
-        return F.struct(head(following).alias("next"), F.concat(F.array(span), acc["found"]).alias("found"))
-
-    def step(acc: Column, pair: Column) -> Column:
-        start = acc["at"] + F.length(pair["piece"])
-        end = start + F.length(pair["value"])
-        left = tail(F.concat(acc["last"], tail(pair["piece"])))
-        span = F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"),
-                        tail(pair["piece"]).alias("before"), left.alias("left"), pair["right"].alias("right"))
-        return F.struct(end.alias("at"), tail(F.concat(left, tail(pair["value"]))).alias("last"),
-                        F.concat(acc["found"], F.array(span)).alias("found"))
-
-    matches = F.filter(F.aggregate(F.reverse(pairs), end_of_text, add_right, lambda acc: acc["found"]),
-                       lambda p: p["value"].isNotNull())
-    return F.when(text.rlike(pattern), F.aggregate(matches, none, step, lambda acc: acc["found"])) \
-        .otherwise(none["found"])
+                       lambda v, p: F.struct(v.alias("value"), F.coalesce(v, F.lit("")).alias("match"), p.alias("piece")))
+
+    def spans(pairs: Column) -> Column:
+        ends = running(F.transform(pairs, lambda p: F.length(p["piece"]) + F.length(p["match"])), lambda a, b: a + b)
+        lefts = running(F.transform(pairs, lambda p: tail(F.concat(tail(p["piece"]), tail(p["match"])))),
+                        lambda earlier, own: tail(F.concat(earlier, own)))
+        rights = F.reverse(running(
+            F.reverse(F.transform(pairs, lambda p: head(F.concat(head(p["piece"]), head(p["match"]))))),
+            lambda later, own: head(F.concat(own, later))))
+
+        def span(around: Column) -> Column:
+            return F.transform(pairs, lambda p, i: F.struct(
+                (F.get(around["ends"], i) - F.length(p["match"])).alias("start"),
+                F.get(around["ends"], i).alias("end"), p["value"].alias("value"), tail(p["piece"]).alias("before"),
+                tail(F.concat(F.coalesce(F.get(around["lefts"], i - 1), F.lit("")), tail(p["piece"]))).alias("left"),
+                F.coalesce(F.get(around["rights"], i + 1), F.lit("")).alias("right")))
+
+        return let(F.struct(ends.alias("ends"), lefts.alias("lefts"), rights.alias("rights")), span)
+
+    found = F.filter(let(pairs, spans), lambda s: s["value"].isNotNull())
+    return F.when(text.rlike(pattern), found).otherwise(F.array().cast(f"array<{SPAN}>"))
 
 
 def span_text(spans: Column) -> Column:
