@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from ganache.operators.features import FEATURES
 from ganache.plans import rankers as rk
 from ganache.plans import recommendations as recs
 from ganache.plans import training
