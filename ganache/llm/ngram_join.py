@@ -279,11 +279,15 @@ def near_components(shared: DataFrame, nodes: DataFrame) -> DataFrame:
 
 def to_members(near: DataFrame, nodes: DataFrame, shared: DataFrame) -> DataFrame:
     """Each node with those members of its near components that share enough of its prefix for a link."""
-    own = stored(shared.groupBy("node").agg(F.collect_list("key").alias("keys")))
-    asking = near.join(own, "node").select(F.col("node").alias("a"), "n", "to", F.col("keys").alias("x"))
+    # Entries of one node may have the same key by chance, and common keys are counted once.
+    own = stored(shared.groupBy("node").agg(F.collect_list("key").alias("keys")).withColumn(
+        "equal", F.size("keys") - F.size(F.array_distinct("keys"))))
+    asking = near.join(own, "node").select(F.col("node").alias("a"), "n", "to", F.col("keys").alias("x"), F.col("equal").alias("equal_x"))
     members = with_step(nodes).join(own, "node").select(
-        F.col("node").alias("b"), F.col("n").alias("m"), F.struct("root", "step").alias("class"), F.col("keys").alias("y"))
-    enough = F.size(F.array_intersect("x", "y")) >= least_overlap(F.col("n"), F.col("m"), F.col("m"))
+        F.col("node").alias("b"), F.col("n").alias("m"), F.struct("root", "step").alias("class"), F.col("keys").alias("y"),
+        F.col("equal").alias("equal_y"))
+    common = F.size(F.array_intersect("x", "y")) + F.least("equal_x", "equal_y")
+    enough = common >= least_overlap(F.col("n"), F.col("m"), F.col("m"))
     return asking.join(members, F.expr("struct(to.root, to.step) = class and 4 * n >= 3 * m and 4 * m >= 3 * n") & enough) \
         .select("a", "b")
 
