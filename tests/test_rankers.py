@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import random
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
+from ganache.operators import catalogue, rankers
+from ganache.operators import features as feat
 from ganache.operators.features import FEATURES
 from ganache.plans import rankers as rk
 from ganache.plans import recommendations as recs
 from ganache.plans import training
+from ganache.session import materialize
 from tests.oracle import assert_same, duck_rows
 
 
@@ -102,3 +108,40 @@ def test_leaf_sized_trees_tell_purchases_from_others(spark, sf001):
     scored = rk.gbdt_leafwise_ranker(spark, sf001)
     mean = {r["label"]: r["p"] for r in scored.groupBy("label").agg(F.avg("probability").alias("p")).collect()}
     assert 0.0 <= mean[0] < mean[1] <= 1.0
+
+
+@pytest.mark.parametrize("categorical", [True, False])
+def test_best_of_the_catalogue_equal_the_scores_of_all_pairs(spark, categorical):
+    rnd = random.Random(3)
+    people, goods = [f"c{i}" for i in range(40)], [f"p{i:02d}" for i in range(30)]
+    customers = spark.createDataFrame(
+        [(c, rnd.choice([None, 20, 45, 70]), rnd.choice([None, "Male", "Female"]), rnd.choice([None, 0, 1])) for c in people],
+        "customer_id string, age int, gender string, loyalty_member int")
+    products = spark.createDataFrame(
+        [(p, rnd.choice([None, "Lindt", "Mars", "Own"]), rnd.choice([None, "Milk", "Dark", "Other"]), rnd.choice([None, 40.0, 70.0]),
+          100.0) for p in goods], "product_id string, brand string, category string, cocoa_percent double, weight_g double")
+    stores = spark.createDataFrame([("s1", "Mall"), ("s2", None)], "store_id string, store_type string")
+    sales = [(rnd.choice(people[:35]), rnd.choice([*goods[:12], "unlisted"]), rnd.random() * 9 // 1, 0.1) for _ in range(900)]
+    lookups = feat.FeatureTables(spark.createDataFrame(
+        sales, "customer_id string, product_id string, revenue double, discount double"), customers, products, stores)
+    context = spark.createDataFrame(
+        [(c, rnd.choice([None, "s1", "s2"]), date(2024, 11, rnd.randint(1, 30))) for c in [*people, None]],
+        "customer_id string, store_id string, order_date date")
+    pairs = materialize(feat.catalogue_features(context, products, lookups))
+    bought = F.col("user_item_purchase_count") + F.pmod(F.hash("customer_id", "product_id"), F.lit(3)) > 2
+    model = rankers.gbdt_pipeline(6, categorical, trees=5).fit(pairs.withColumn("label", bought.cast("double")))
+    scored = materialize(rankers.score(model, pairs, ["customer_id", "product_id"]))
+    users, items = feat.catalogue_parts(context, products, lookups)
+    found = materialize(catalogue.best_products(model, users, items.toArrow(), 5))
+    rows = {(r.customer_id, r["rank"]): r for r in found.collect()}
+    expected = rk.ranked(scored).collect()
+    assert len(rows) == len(expected) > 0
+    for row in expected:
+        assert rows[row.customer_id, row["rank"]].probability == pytest.approx(row.probability, abs=1e-12)
+    # Each product has the probability of its own pair; of equal ones the smaller id comes first.
+    own = found.withColumnRenamed("probability", "found").alias("f").join(
+        scored.alias("s"), F.expr("f.customer_id <=> s.customer_id AND f.product_id = s.product_id"))
+    assert own.where(F.abs(F.col("found") - F.col("probability")) < 1e-12).count() == len(rows)
+    for (customer, rank), row in rows.items():
+        after = rows.get((customer, rank + 1))
+        assert after is None or (-row.probability, row.product_id) < (-after.probability, after.product_id)
