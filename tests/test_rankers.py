@@ -8,8 +8,9 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from ganache.operators import catalogue, rankers
+from ganache.operators import catalogue, profiles, rankers
 from ganache.operators import features as feat
+from ganache.operators.common import seeded_sample
 from ganache.operators.features import FEATURES
 from ganache.plans import rankers as rk
 from ganache.plans import recommendations as recs
@@ -145,3 +146,34 @@ def test_best_of_the_catalogue_equal_the_scores_of_all_pairs(spark, categorical)
     for (customer, rank), row in rows.items():
         after = rows.get((customer, rank + 1))
         assert after is None or (-row.probability, row.product_id) < (-after.probability, after.product_id)
+
+
+def test_statistics_from_grouped_sales_equal_those_of_the_sales(spark):
+    rnd = random.Random(5)
+    train = spark.createDataFrame(
+        [(f"c{rnd.randrange(9)}", f"p{rnd.randrange(6)}", rnd.randrange(900) / 100, rnd.choice([None, 0.05, 0.3])) for _ in range(200)]
+        + [("c9", "p7", 1.0, None)], "customer_id string, product_id string, revenue double, discount double")
+    customers = spark.createDataFrame([(f"c{i}", None, None, None) for i in range(12)],
+                                      "customer_id string, age int, gender string, loyalty_member int")
+    products = spark.createDataFrame(
+        [(f"p{i}", ["Lindt", "Mars", None][i % 3], ["Milk", "Dark"][i % 2], 40.0, 100.0) for i in range(7)],
+        "product_id string, brand string, category string, cocoa_percent double, weight_g double")
+    t = feat.FeatureTables(train, customers, products, spark.createDataFrame([], "store_id string, store_type string"))
+    few = t.of_customers(customers.where("customer_id IN ('c1', 'c2')"))
+    for name, expected in (("user_stats", profiles.user_profile(train, customers)),
+                           ("item_stats", profiles.item_profile(train, products)),
+                           ("user_item", profiles.user_item_frequency(train)),
+                           ("user_brand", profiles.user_brand_frequency(train, products)),
+                           ("user_category", profiles.user_category_frequency(train, products))):
+        found = getattr(t, name)
+        assert sorted(map(repr, found.collect())) == sorted(map(repr, expected.select(*found.columns).collect()))
+        if name != "item_stats":
+            own = "customer_id IN ('c1', 'c2')"
+            assert sorted(map(repr, getattr(few, name).where(own).collect())) == sorted(map(repr, found.where(own).collect()))
+
+
+def test_samples_hold_the_keys_of_the_smallest_numbers(spark):
+    rows = spark.range(3000).selectExpr("CAST(id % 1000 AS STRING) AS key", "id % 1000 AS value")
+    everything = [r.key for r in seeded_sample(rows, 1000, 7, ["key"]).collect()]
+    for n in (0, 3, 40, 900):
+        assert [r.key for r in seeded_sample(rows, n, 7, ["key"]).collect()] == everything[:n]
