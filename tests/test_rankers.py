@@ -16,6 +16,7 @@ from ganache.plans import rankers as rk
 from ganache.plans import recommendations as recs
 from ganache.plans import training
 from ganache.session import materialize
+from ganache.sources.tables import clean_sales
 from tests.oracle import assert_same, duck_rows
 
 
@@ -177,3 +178,34 @@ def test_samples_hold_the_keys_of_the_smallest_numbers(spark):
     everything = [r.key for r in seeded_sample(rows, 1000, 7, ["key"]).collect()]
     for n in (0, 3, 40, 900):
         assert [r.key for r in seeded_sample(rows, n, 7, ["key"]).collect()] == everything[:n]
+
+
+def test_sales_are_collapsed_and_grouped_in_one_shuffle(spark):
+    """Copies of a line, a null discount and a customer's repeated product, on rows made up for this test."""
+    day = date(2024, 1, 5)
+    lines = [(f"O{i // 3}", i % 3, f"C{i % 7}", f"P{i % 5}", float(i), None if i % 4 == 0 else 0.1, day) for i in range(90)]
+    sales = spark.createDataFrame(lines + lines[::9], "order_id string, line_no int, customer_id string, product_id string, "
+                                                      "revenue double, discount double, order_date date")
+    columns, pair = ("customer_id", "product_id", "revenue", "discount"), ("customer_id", "product_id")
+    totals = profiles.pair_totals(clean_sales(sales, *columns, together=pair))
+    expected = profiles.pair_totals(clean_sales(sales, *columns))
+    assert sorted(totals.collect()) == sorted(expected.collect())
+    assert sum(row.purchase_count for row in totals.collect()) == len(lines)
+    plan = totals._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_inputs_for_some_users_hold_only_their_statistics(spark, odd):
+    every = rk.RankerInputs(spark, odd)
+    users = materialize(every.context().select("customer_id").orderBy("customer_id").limit(3))
+    some = rk.RankerInputs(spark, odd, users)
+    wanted = {row.customer_id for row in users.collect()}
+    assert {row.customer_id for row in some.lookups.user_item.collect()} <= wanted
+    expected = every.candidate_features(users)
+    assert sorted(map(str, some.candidate_features(users).collect())) == sorted(map(str, expected.collect()))
+
+
+def test_stored_interactions_are_those_of_the_sales(spark, odd):
+    inputs = rk.RankerInputs(spark, odd)
+    expected = profiles.interactions(inputs.tables.train())
+    assert sorted(map(str, inputs.interactions.collect())) == sorted(map(str, expected.collect()))
