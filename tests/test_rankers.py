@@ -5,13 +5,14 @@ from __future__ import annotations
 import random
 from datetime import date
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from ganache.operators import catalogue, profiles, rankers
 from ganache.operators import features as feat
 from ganache.operators.common import seeded_sample
-from ganache.operators.features import FEATURES
+from ganache.operators.features import FEATURES, ITEM_FEATURES, USER_FEATURES
 from ganache.plans import rankers as rk
 from ganache.plans import recommendations as recs
 from ganache.plans import training
@@ -209,3 +210,14 @@ def test_stored_interactions_are_those_of_the_sales(spark, odd):
     inputs = rk.RankerInputs(spark, odd)
     expected = profiles.interactions(inputs.tables.train())
     assert sorted(map(str, inputs.interactions.collect())) == sorted(map(str, expected.collect()))
+
+
+def test_counts_of_a_pair_are_sums_over_the_customers_products(spark):
+    own = {"customer_id": "C1", "bought": ["P2", "P1", "gone"], "times": [3, 2, 9]} | dict.fromkeys(USER_FEATURES, 1)
+    schema = "customer_id string, bought array<string>, times array<long>, " + ", ".join(f"{name} int" for name in USER_FEATURES)
+    items = pa.table({"product_id": ["P1", "P2", "P3", "P4"], "brand": ["a", "a", "b", None], "category": ["x", "y", "x", None]}
+                     | {name: [1, 2, 3, 4] for name in ITEM_FEATURES})
+    rows = catalogue.pair_features(spark.createDataFrame([own], schema), items).orderBy("product_id").collect()
+    assert [(row["product_id"], row["item_cocoa"], row["user_item_purchase_count"], row["user_brand_purchase_count"],
+             row["user_category_purchase_count"]) for row in rows] == \
+        [("P1", 1, 2, 5, 2), ("P2", 2, 3, 5, 3), ("P3", 3, 0, 0, 2), ("P4", 4, 0, 0, 0)]
